@@ -1,0 +1,16 @@
+WITH r AS (SELECT * FROM raw_routes WHERE route_id IS NOT NULL),
+     s AS (SELECT * FROM raw_stops WHERE stop_id IS NOT NULL),
+     t AS (SELECT * FROM raw_trips WHERE trip_id IS NOT NULL),
+     st AS (SELECT * FROM raw_stop_times WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL)
+SELECT r.route_short_name, r.route_long_name, r.route_type,
+       COUNT(DISTINCT t.trip_id) AS total_trips,
+       COUNT(DISTINCT st.stop_id) AS unique_stops,
+       COUNT(st.trip_id) AS total_stop_events,
+       -- half-up rounding to 2 places in integer arithmetic: floor((200 e + d) / 2 d) hundredths
+       CAST(CAST((200 * COUNT(st.trip_id) + COUNT(DISTINCT t.trip_id))
+                 // NULLIF(2 * COUNT(DISTINCT t.trip_id), 0) AS DECIMAL(23, 0)) * 0.01 AS DECIMAL(23, 2))
+           AS avg_stops_per_trip
+FROM r
+LEFT JOIN t ON t.route_id = r.route_id
+LEFT JOIN st ON st.trip_id = t.trip_id
+GROUP BY r.route_short_name, r.route_long_name, r.route_type
