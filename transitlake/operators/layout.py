@@ -1,0 +1,21 @@
+"""Physical layout helpers.
+
+A scan yields one partition per file split; a table stored as one small file
+(or one row group) is read by a single task, which leaves the other cores
+idle for every step up to the first shuffle. ``spread`` gives such inputs one
+partition per core with a round-robin repartition. Inputs that already have
+that many partitions, as any large table has, are returned unchanged, so the
+extra shuffle never happens at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, repartitioned to the default parallelism when it has fewer partitions."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

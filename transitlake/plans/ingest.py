@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitlake.functions.nulls import null_if_token
 from transitlake.functions.numbers import (
@@ -221,8 +222,8 @@ class IngestResult:
 
     def raw_table(self, table: str) -> DataFrame:
         """The current raw table of all feeds (``feed_name`` plus the raw columns)."""
-        schema = raw_schema(table)
-        return self.warehouse.read_table(f"raw_{table}").select("feed_name", *schema.fieldNames())
+        schema = T.StructType([T.StructField("feed_name", T.StringType()), *raw_schema(table).fields])
+        return self.warehouse.read_table(f"raw_{table}", schema)
 
 
 def ingest(

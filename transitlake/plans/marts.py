@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from transitlake.functions.labels import direction_label, route_type_label
 from transitlake.functions.numbers import average_per
 from transitlake.operators.joins import null_safe_join
+from transitlake.operators.layout import spread
 
 FCT_TRIP_STOPS = (
     "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time",
@@ -41,14 +42,16 @@ def fct_trip_stops(
     Stop times drive three LEFT joins, so unmatched stop times stay once with
     NULL attributes, and a repeated dimension key repeats the row. The trip is
     joined first (largest dimension), then the route through the trip's
-    route_id, then the stop.
+    route_id, then the stop. The output is as large as the stop times, so a
+    stop-times input with fewer partitions than cores is spread first, letting
+    every core write its share.
     """
     k = list(keys)
     trips = t.select(*k, "trip_id", "route_id", "trip_headsign", "direction_id")
     routes = r.select(*k, "route_id", "route_short_name", "route_long_name")
     stops = s.select(*k, "stop_id", "stop_name", "stop_lat", "stop_lon")
     return (
-        st.select(*k, "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time")
+        spread(st.select(*k, "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"))
         .join(trips, [*k, "trip_id"], "left")
         .join(routes, [*k, "route_id"], "left")
         .join(stops, [*k, "stop_id"], "left")

@@ -24,6 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from transitlake.operators.layout import spread
 from transitlake.schemas import MAX_WANTED, MEMBER_TABLES, TABLE_MEMBERS, WANTED_COLUMNS
 
 EXPECTED_MEMBERS = tuple(TABLE_MEMBERS.values())
@@ -231,11 +232,7 @@ def _record_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _spread(archives: DataFrame) -> DataFrame:
     """Give small inputs at least one partition per core; large inputs keep their split."""
-    spark = archives.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if archives.rdd.getNumPartitions() < parallelism:
-        return archives.repartition(parallelism, "archive_id")
-    return archives
+    return spread(archives)
 
 
 def manifest(archives: DataFrame) -> DataFrame:
