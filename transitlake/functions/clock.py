@@ -14,10 +14,16 @@ CLOCK_PATTERN = r"^\s*(\d+):([0-5]\d):([0-5]\d)\s*$"
 
 
 def clock_seconds(col: Column) -> Column:
-    """Seconds after the start of the service day, or NULL for other texts."""
-    hours = F.regexp_extract(col, CLOCK_PATTERN, 1).try_cast("long")
-    minutes = F.regexp_extract(col, CLOCK_PATTERN, 2).try_cast("long")
-    seconds = F.regexp_extract(col, CLOCK_PATTERN, 3).try_cast("long")
+    """Seconds after the start of the service day, or NULL for other texts.
+
+    One pattern match validates the text; the three fields are then split on
+    ':' and cast (casts ignore the surrounding spaces), avoiding one regular
+    expression per field.
+    """
+    parts = F.split(col, ":")
+    hours = F.element_at(parts, 1).try_cast("long")
+    minutes = F.element_at(parts, 2).try_cast("long")
+    seconds = F.element_at(parts, 3).try_cast("long")
     return F.when(col.rlike(CLOCK_PATTERN), hours * 3600 + minutes * 60 + seconds)
 
 

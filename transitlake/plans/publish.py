@@ -2,35 +2,28 @@
 
 A stored table is a series of immutable versions below
 ``<root>/<name>/<version>``. A publish writes a complete new version and only
-then appends one line to the table's version log; readers take the newest
-version named in the log. So a failed or stopped write is never visible, a
-reader never sees half a table, and a rebuild replaces rather than appends.
-Versions are kept (they are the table's history); removing old ones is left to
-the operator's retention policy.
-
-Within the session the current version is also registered as a temporary view
-of the same name, so SQL can refer to it.
+then creates a small marker ``<root>/<name>/_versions/<version>`` holding the
+row count; readers take the newest marker. So a failed or stopped write is
+never visible, a reader never sees half a table, and a rebuild replaces rather
+than appends. Versions are kept (they are the table's history); removing old
+ones is left to the operator's retention policy.
+
+Markers are written and listed through the Hadoop file system of the path, so
+publishing works the same on local disks, HDFS and object stores, and costs
+no Spark job. Within the session the current version is also registered as a
+temporary view of the same name, so SQL can refer to it.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitlake.session import new_run_id, path_exists, shared_dir
-
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("published_at", T.TimestampNTZType()),
-    ]
-)
+from transitlake.session import new_run_id, shared_dir
 
 
 class Warehouse:
@@ -45,8 +38,39 @@ class Warehouse:
         """The warehouse below the session's shared folder."""
         return cls(spark, f"{shared_dir(spark)}/transitlake/warehouse")
 
-    def _log(self, name: str) -> str:
-        return f"{self.root}/{name}/_versions"
+    # -- file-system helpers --------------------------------------------------
+
+    def _fs_path(self, path: str):
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
+
+    def _write_marker(self, path: str, payload: dict) -> None:
+        fs, p = self._fs_path(path)
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(json.dumps(payload).encode("utf-8")))
+        finally:
+            out.close()
+
+    def _markers(self, name: str) -> list[str]:
+        fs, p = self._fs_path(f"{self.root}/{name}/_versions")
+        if not fs.exists(p):
+            return []
+        return sorted(
+            s.getPath().getName() for s in fs.listStatus(p) if not s.getPath().getName().startswith(".")
+        )
+
+    def _read_marker(self, name: str, version: str) -> dict:
+        fs, p = self._fs_path(f"{self.root}/{name}/_versions/{version}")
+        stream = fs.open(p)
+        try:
+            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    # -- publishing -----------------------------------------------------------
 
     def publish_table(
         self, df: DataFrame, name: str, partition_by: Sequence[str] = ()
@@ -54,41 +78,40 @@ class Warehouse:
         """Write ``df`` as the next version of table ``name`` and return the stored table."""
         version = new_run_id()
         path = f"{self.root}/{name}/{version}"
-        seen = Observation(f"rows_{name}")
+        seen = Observation(f"rows_{name}_{version}")
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = seen.get.get("rows", 0)
-        entry = self.spark.createDataFrame(
-            [(version, path, int(rows), datetime.now())], LOG_SCHEMA
+        rows = int(seen.get.get("rows", 0))
+        self._write_marker(
+            f"{self.root}/{name}/_versions/{version}",
+            {"path": path, "rows": rows, "columns": df.schema.json()},
         )
-        entry.coalesce(1).write.mode("append").json(self._log(name))
         stored = self._read_path(path, df.schema)
         stored.createOrReplaceTempView(name)
         return stored
 
     def current(self, name: str) -> tuple[str, int] | None:
         """(path, rows) of the newest published version of ``name``, or None."""
-        if not path_exists(self.spark, self._log(name)):
-            return None
-        log = self.spark.read.schema(LOG_SCHEMA).json(self._log(name))
-        latest = log.orderBy(F.col("version").desc()).limit(1).collect()
-        if not latest:
+        versions = self._markers(name)
+        if not versions:
             return None
-        return latest[0]["path"], latest[0]["rows"]
+        marker = self._read_marker(name, versions[-1])
+        return marker["path"], marker["rows"]
 
     def read_table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current version of table ``name``."""
-        found = self.current(name)
-        if found is None:
+        versions = self._markers(name)
+        if not versions:
             raise FileNotFoundError(f"table {name} has not been published below {self.root}")
-        return self._read_path(found[0], schema)
+        marker = self._read_marker(name, versions[-1])
+        if schema is None:
+            schema = T.StructType.fromJson(json.loads(marker["columns"]))
+        return self._read_path(marker["path"], schema)
 
-    def _read_path(self, path: str, schema: T.StructType | None) -> DataFrame:
-        if schema is not None:
-            return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-        return self.spark.read.parquet(path)
+    def _read_path(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
