@@ -173,3 +173,13 @@ def test_report_matches_staged_counts(spark, scratch):
     staged = stage_records(archives, f"{scratch}/staged")
     report = load_report(archives.select("archive_id", "feed_name", "received_at"), staged)
     assert report.where("status = 'loaded'").count() == 4
+
+
+def test_ragged_rows_and_bad_bytes_use_the_fallback_reader(spark, scratch):
+    # A short record, a long record and a byte sequence that is not UTF-8.
+    text = b"stop_id,stop_name,stop_lat,stop_lon\n1,A\n2,B,43.7,-79.4,extra\n3,\xff\xfe,43.7,-79.4\n"
+    result, report = run_ingest(spark, scratch, [(1, "city", zip_bytes({"stops.txt": text}))])
+    assert report[(1, "stops")] == ("loaded", 3)
+    rows = {r.stop_id: (r.stop_name, r.stop_lat) for r in result.raw_table("stops").collect()}
+    assert rows["1"] == ("A", None) and rows["2"] == ("B", 43.7)
+    assert rows["3"][0] is not None and rows["3"][1] == 43.7

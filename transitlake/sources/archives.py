@@ -19,7 +19,10 @@ import sys
 import zipfile
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.csv as pacsv
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -200,34 +203,107 @@ def _conform_positions(header: list[str], wanted: tuple[str, ...]) -> list[int |
     return [first.get(name) for name in wanted]
 
 
-def _record_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out = _Batch(RECORDS_SCHEMA)
-    pad = [None] * MAX_WANTED
-    for frame in frames:
-        for archive_id, content in zip(frame["archive_id"], frame["content"]):
-            archive_id = int(archive_id)
-            zf = open_archive(content)
-            out.add(archive_id, zf is not None, None, None, *pad)
+RECORDS_ARROW_SCHEMA = pa.schema(
+    [
+        pa.field("archive_id", pa.int64(), False),
+        pa.field("is_valid", pa.bool_(), False),
+        pa.field("member", pa.string()),
+        pa.field("record_no", pa.int64()),
+        *[pa.field(c, pa.string()) for c in VALUE_COLUMNS],
+    ]
+)
+
+
+def _arrow_records(data: bytes, wanted: tuple[str, ...]) -> pa.Table | None:
+    """The wanted columns of a member parsed by Arrow's CSV reader, or None.
+
+    Every field stays text (empty fields are empty text, absent columns NULL);
+    blank lines are skipped and a byte-order mark is ignored. Returns None when
+    Arrow cannot read the member as a rectangular UTF-8 table (ragged rows,
+    invalid bytes, an empty member); the caller then uses ``csv_rows``.
+    """
+    try:
+        table = pacsv.read_csv(
+            io.BytesIO(data),
+            read_options=pacsv.ReadOptions(use_threads=False),
+            parse_options=pacsv.ParseOptions(newlines_in_values=True),
+            convert_options=pacsv.ConvertOptions(
+                include_columns=list(wanted),
+                include_missing_columns=True,
+                column_types={name: pa.string() for name in wanted},
+                null_values=[],
+                strings_can_be_null=False,
+                quoted_strings_can_be_null=False,
+            ),
+        )
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, UnicodeDecodeError):
+        return None
+    return table
+
+
+def _batch_of(archive_id: int, member: str | None, is_valid: bool, first_record: int,
+              columns: list[pa.Array] | None, n: int) -> pa.RecordBatch:
+    arrays = [
+        pa.array(np.full(n, archive_id, dtype=np.int64)),
+        pa.array(np.full(n, is_valid, dtype=bool)),
+        pa.array([member] * n, pa.string()),
+        pa.array(np.arange(first_record, first_record + n, dtype=np.int64)) if first_record is not None
+        else pa.nulls(n, pa.int64()),
+    ]
+    for i in range(MAX_WANTED):
+        if columns is not None and i < len(columns):
+            arrays.append(columns[i])
+        else:
+            arrays.append(pa.nulls(n, pa.string()))
+    return pa.RecordBatch.from_arrays(arrays, schema=RECORDS_ARROW_SCHEMA)
+
+
+def _fallback_records(zf: zipfile.ZipFile, member: str, wanted: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    header, rows = _member_records(zf, member)
+    positions = _conform_positions(header, wanted)
+    cols: list[list] = [[] for _ in wanted]
+    first = 1
+    count = 0
+    for row in rows:
+        n = len(row)
+        for values, p in zip(cols, positions):
+            values.append(row[p] if p is not None and p < n else None)
+        count += 1
+        if count == BATCH_ROWS:
+            yield _batch_of(0, member, True, first, [pa.array(v, pa.string()) for v in cols], count)
+            first += count
+            count = 0
+            cols = [[] for _ in wanted]
+    if count:
+        yield _batch_of(0, member, True, first, [pa.array(v, pa.string()) for v in cols], count)
+
+
+def _arrow_record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("archive_id").to_pylist()
+        contents = batch.column("content")
+        for i, archive_id in enumerate(ids):
+            zf = open_archive(contents[i].as_py())
+            yield _batch_of(archive_id, None, zf is not None, None, None, 1)
             if zf is None:
                 continue
             names = set(zf.namelist())
             for member in EXPECTED_MEMBERS:
                 if member not in names:
                     continue
-                header, rows = _member_records(zf, member)
-                positions = _conform_positions(header, WANTED_COLUMNS[MEMBER_TABLES[member]])
-                positions += [None] * (MAX_WANTED - len(positions))
-                out.add(archive_id, True, member, 0, *pad)
-                for record_no, row in enumerate(rows, start=1):
-                    n = len(row)
-                    out.add(
-                        archive_id, True, member, record_no,
-                        *[row[p] if p is not None and p < n else None for p in positions],
-                    )
-                    if out.full():
-                        yield out.flush()
-    if out.n:
-        yield out.flush()
+                wanted = WANTED_COLUMNS[MEMBER_TABLES[member]]
+                yield _batch_of(archive_id, member, True, 0, None, 1)
+                table = _arrow_records(zf.read(member), wanted)
+                if table is None:
+                    for part in _fallback_records(zf, member, wanted):
+                        yield _batch_of(archive_id, member, True, part.column("record_no")[0].as_py(),
+                                        [part.column(c) for c in VALUE_COLUMNS[: len(wanted)]], part.num_rows)
+                    continue
+                first = 1
+                for chunk in table.to_batches(max_chunksize=BATCH_ROWS):
+                    columns = [chunk.column(name).cast(pa.string()) for name in wanted]
+                    yield _batch_of(archive_id, member, True, first, columns, chunk.num_rows)
+                    first += chunk.num_rows
 
 
 def _spread(archives: DataFrame) -> DataFrame:
@@ -261,7 +337,12 @@ def member_fields(archives: DataFrame) -> DataFrame:
 
 
 def member_records(archives: DataFrame) -> DataFrame:
-    """Records of the expected members with their wanted columns as c1..c5 (see RECORDS_SCHEMA)."""
-    return _spread(archives.select("archive_id", "content")).mapInPandas(
-        _record_batches, RECORDS_SCHEMA
+    """Records of the expected members with their wanted columns as c1..c5 (see RECORDS_SCHEMA).
+
+    Members are parsed by Arrow's CSV reader and handed over as Arrow batches;
+    a member Arrow cannot read (ragged rows, invalid UTF-8) goes through the
+    Python csv module with the same rules.
+    """
+    return _spread(archives.select("archive_id", "content")).mapInArrow(
+        _arrow_record_batches, RECORDS_SCHEMA
     )
