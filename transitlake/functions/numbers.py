@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 FLOAT_PATTERN = (
     r"^\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity|nan))\s*$"
 )
-# An optionally signed run of digits with optional surrounding whitespace.
-INT_PATTERN = r"^\s*[+-]?\d+\s*$"
 
 
 def is_valid_float_text(col: Column) -> Column:
@@ -25,8 +23,13 @@ def is_valid_float_text(col: Column) -> Column:
 
 
 def is_valid_int_text(col: Column) -> Column:
-    """True when ``col`` is NULL or reads as a 32-bit integer."""
-    return col.isNull() | (col.rlike(INT_PATTERN) & F.trim(col).try_cast("int").isNotNull())
+    """True when ``col`` is NULL or reads as a 32-bit integer.
+
+    The cast accepts an optional sign and digits between optional spaces and
+    rejects anything out of range; a decimal point is refused explicitly, as
+    some sessions' casts would truncate '1.0' to 1.
+    """
+    return col.isNull() | (col.try_cast("int").isNotNull() & ~col.contains("."))
 
 
 def float_from_text(col: Column) -> Column:
@@ -36,7 +39,7 @@ def float_from_text(col: Column) -> Column:
 
 def int_from_text(col: Column) -> Column:
     """Parse a validated integer text to a 32-bit integer (NULL stays NULL)."""
-    return F.trim(col).try_cast("int")
+    return col.try_cast("int")
 
 
 def cast_coordinate(col: Column) -> Column:

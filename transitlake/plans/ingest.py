@@ -114,10 +114,14 @@ def clean_records(records: DataFrame) -> DataFrame:
 
 
 def stage_records(archives: DataFrame, path: str) -> DataFrame:
-    """Decode and clean every archive once, write the records to ``path``, read them back."""
+    """Decode and clean every archive once, write the records to ``path``, read them back.
+
+    The staged records are partitioned by table, so each raw table's load reads
+    only its own part.
+    """
     staged = clean_records(member_records(archives)).select(*STAGED_COLUMNS)
-    staged.write.mode("errorifexists").parquet(path)
-    return archives.sparkSession.read.schema(staged.schema).parquet(path)
+    staged.write.mode("errorifexists").partitionBy("table_name").parquet(path)
+    return archives.sparkSession.read.schema(staged.schema).parquet(path).select(*STAGED_COLUMNS)
 
 
 def member_stats(staged: DataFrame) -> DataFrame:
