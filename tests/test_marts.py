@@ -160,3 +160,11 @@ def test_assert_report_raises_only_when_asked(spark):
         assert "not_be_null" in str(err)
     else:
         raise AssertionError("expected a failure")
+
+
+def test_trips_without_stop_times_average_zero(spark):
+    raw = raw_tables(spark, routes=[("R1", None, "1", "One", "3")], trips=[("R1", "WD", "T1", "A", "0")])
+    r, s, t, st = staged(raw)
+    row = marts.fct_busiest_routes(r, t, st).first()
+    assert (row.total_trips, row.unique_stops, row.total_stop_events, row.avg_stops_per_trip) == (
+        1, 0, 0, Decimal("0.00"))

@@ -131,7 +131,8 @@ def fct_busiest_routes(
         _zero("total_trips"),
         _zero("unique_stops"),
         _zero("total_stop_events"),
-        average_per(F.col("total_stop_events"), F.col("total_trips")).alias("avg_stops_per_trip"),
+        average_per(F.coalesce(F.col("total_stop_events"), F.lit(0)), F.col("total_trips"))
+        .alias("avg_stops_per_trip"),
     )
 
 
