@@ -183,3 +183,18 @@ def test_ragged_rows_and_bad_bytes_use_the_fallback_reader(spark, scratch):
     rows = {r.stop_id: (r.stop_name, r.stop_lat) for r in result.raw_table("stops").collect()}
     assert rows["1"] == ("A", None) and rows["2"] == ("B", 43.7)
     assert rows["3"][0] is not None and rows["3"][1] == 43.7
+
+
+def test_load_history_marks_the_current_load(spark, scratch):
+    from transitlake.plans.ingest import load_history
+
+    small = {"routes.txt": "route_id\nX\n"}
+    result, _ = run_ingest(spark, scratch, [(1, "city", zip_bytes(clean_feed()), 0),
+                                            (2, "city", zip_bytes(small), 5), (3, "city", b"", 9)])
+    history = {(r.archive_id, r.table_name): (r.status, r.is_current)
+               for r in load_history(result.report, result.snapshot).collect()}
+    assert history[(1, "routes")] == ("loaded", False)
+    assert history[(2, "routes")] == ("loaded", True)
+    assert history[(1, "stops")] == ("loaded", True)
+    assert history[(2, "stops")] == ("missing", False)
+    assert history[(3, "trips")] == ("invalid", False)

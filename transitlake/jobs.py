@@ -456,6 +456,11 @@ def latest_feed_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return result.snapshot.select("feed_name", "table_name", "archive_id", "received_at", "rows")
 
 
+def feed_load_history(spark: SparkSession, folder: str) -> DataFrame:
+    result = _ingest(spark, folder)
+    return loader.load_history(result.report, result.snapshot)
+
+
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     result = _ingest(spark, folder)
     loads = result.snapshot.where(F.col("table_name") == "stops").select("feed_name", "archive_id")

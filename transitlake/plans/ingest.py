@@ -183,6 +183,27 @@ def snapshot(report: DataFrame) -> DataFrame:
     )
 
 
+def load_history(report: DataFrame, current: DataFrame) -> DataFrame:
+    """Every table load attempt per feed, with whether its rows are the table's current rows.
+
+    One row per archive and table: feed_name, table_name, archive_id,
+    received_at, status, rows_loaded and is_current (true only for the load
+    whose rows the feed's table holds now). Derived with a join to the
+    snapshot rather than a window over each feed, so a feed with most of the
+    deliveries does not land in one task.
+    """
+    holder = current.select("feed_name", "table_name", F.col("archive_id").alias("current_archive"))
+    return report.join(holder, ["feed_name", "table_name"], "left").select(
+        "feed_name",
+        "table_name",
+        "archive_id",
+        "received_at",
+        "status",
+        "rows_loaded",
+        F.coalesce(F.col("archive_id") == F.col("current_archive"), F.lit(False)).alias("is_current"),
+    )
+
+
 def typed_rows(staged: DataFrame, table: str) -> DataFrame:
     """Kept records of ``table`` with the raw table's column names and types (no loaded_at)."""
     columns = []
