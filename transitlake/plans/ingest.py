@@ -36,6 +36,7 @@ from transitlake.functions.numbers import (
     is_valid_int_text,
 )
 from transitlake.plans.publish import Warehouse
+from transitlake.session import new_run_id, remove_own_folder
 from transitlake.schemas import (
     MEMBER_TABLES,
     RAW_TABLES,
@@ -242,7 +243,6 @@ class IngestResult:
 
     report: DataFrame
     snapshot: DataFrame
-    staged: DataFrame
     warehouse: Warehouse
 
     def raw_table(self, table: str) -> DataFrame:
@@ -255,9 +255,14 @@ def ingest(
     spark: SparkSession,
     archives: DataFrame,
     warehouse: Warehouse,
-    staging_path: str,
+    staging_root: str,
 ) -> IngestResult:
-    """Load every archive; publish each feed's raw tables, the report and the snapshot."""
+    """Load every archive; publish each feed's raw tables, the report and the snapshot.
+
+    Decoded records are staged in a new folder below ``staging_root``, which is
+    removed again once every table is published.
+    """
+    staging_path = f"{staging_root.rstrip('/')}/{new_run_id()}"
     staged = stage_records(archives, staging_path)
     meta = archives.select("archive_id", "feed_name", "received_at")
     report = warehouse.publish_table(load_report(meta, staged), "load_report")
@@ -270,7 +275,8 @@ def ingest(
             .select("feed_name", *WANTED_COLUMNS[table], F.localtimestamp().alias("loaded_at"))
         )
         warehouse.publish_table(rows, f"raw_{table}", partition_by=("feed_name",))
-    return IngestResult(report, current, staged, warehouse)
+    remove_own_folder(spark, staging_path)
+    return IngestResult(report, current, warehouse)
 
 
 def table_member(table: str) -> str:

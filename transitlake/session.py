@@ -33,11 +33,11 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Taken from the session: the checkpoint folder of the SparkContext, else the
-    ``spark.checkpoint.dir`` setting. Raises when neither is set.
+    Taken from the session: the ``spark.checkpoint.dir`` setting, else the
+    checkpoint folder set on the SparkContext. Raises when neither is set.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    path = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "
@@ -62,3 +62,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run (never an input path)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.delete(jvm_path, True)

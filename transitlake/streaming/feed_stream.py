@@ -5,7 +5,7 @@ columns, such as a Parquet inbox folder). Each micro-batch runs the batch
 loader's steps on its archives (see ``plans.ingest``) and writes, below one
 stream folder:
 
-* ``staged/attempt=A``  - the batch's decoded records,
+* ``staged/attempt=A``  - the batch's decoded records, removed once the batch is done,
 * ``report/attempt=A``  - its load report rows,
 * ``tables/<table>/attempt=A/feed_name=F`` - rows of loads that became current,
 * ``snapshot/attempt=A`` - which archive each feed's tables now hold,
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake.plans.ingest import load_report, snapshot, stage_records, typed_rows
-from transitlake.session import path_exists
+from transitlake.session import path_exists, remove_own_folder
 from transitlake.schemas import ARCHIVE_SCHEMA, RAW_TABLES, WANTED_COLUMNS, raw_schema
 
 BATCH_LOG_SCHEMA = T.StructType(
@@ -159,6 +159,7 @@ class FeedStream:
         self.spark.createDataFrame(
             [(int(batch_id), attempt, datetime.now())], BATCH_LOG_SCHEMA
         ).coalesce(1).write.mode("append").json(f"{self.root}/_batches")
+        remove_own_folder(self.spark, f"{self.root}/staged/attempt={attempt}")
 
     # -- running -------------------------------------------------------------
 
