@@ -198,3 +198,11 @@ def test_load_history_marks_the_current_load(spark, scratch):
     assert history[(1, "stops")] == ("loaded", True)
     assert history[(2, "stops")] == ("missing", False)
     assert history[(3, "trips")] == ("invalid", False)
+
+
+def test_fields_of_ragged_member(spark):
+    text = "route_id,route_short_name\n1\n2,b\n"
+    archives = archives_df(spark, [(1, "city", zip_bytes({"routes.txt": text}))])
+    fields = {(r.record_no, r.field): r.value for r in zips.member_fields(archives).collect()}
+    assert fields == {(1, "route_id"): "1", (1, "route_short_name"): None,
+                      (2, "route_id"): "2", (2, "route_short_name"): "b"}

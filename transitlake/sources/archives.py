@@ -173,28 +173,6 @@ def _member_bytes_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         yield out.flush()
 
 
-def _field_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out = _Batch(FIELDS_SCHEMA)
-    for frame in frames:
-        for archive_id, content in zip(frame["archive_id"], frame["content"]):
-            zf = open_archive(content)
-            if zf is None:
-                continue
-            names = set(zf.namelist())
-            for member in EXPECTED_MEMBERS:
-                if member not in names:
-                    continue
-                header, rows = _member_records(zf, member)
-                for record_no, row in enumerate(rows, start=1):
-                    for i, field in enumerate(header):
-                        out.add(int(archive_id), member, record_no, field,
-                                row[i] if i < len(row) else None)
-                    if out.full():
-                        yield out.flush()
-    if out.n:
-        yield out.flush()
-
-
 def _conform_positions(header: list[str], wanted: tuple[str, ...]) -> list[int | None]:
     """Index in the header of each wanted column (first occurrence), or None."""
     first: dict[str, int] = {}
@@ -306,6 +284,95 @@ def _arrow_record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                     first += chunk.num_rows
 
 
+FIELDS_ARROW_SCHEMA = pa.schema(
+    [
+        pa.field("archive_id", pa.int64(), False),
+        pa.field("member", pa.string(), False),
+        pa.field("record_no", pa.int64(), False),
+        pa.field("field", pa.string()),
+        pa.field("value", pa.string()),
+    ]
+)
+
+
+def _arrow_text_table(data: bytes) -> pa.Table | None:
+    """Every field of a member as text, header row first, or None when Arrow cannot read it."""
+    read = pacsv.ReadOptions(use_threads=False, autogenerate_column_names=True)
+    parse = pacsv.ParseOptions(newlines_in_values=True)
+    try:
+        width = len(pacsv.open_csv(io.BytesIO(data), read_options=read, parse_options=parse).schema)
+        return pacsv.read_csv(
+            io.BytesIO(data),
+            read_options=read,
+            parse_options=parse,
+            convert_options=pacsv.ConvertOptions(
+                column_types={f"f{i}": pa.string() for i in range(width)},
+                null_values=[],
+                strings_can_be_null=False,
+                quoted_strings_can_be_null=False,
+            ),
+        )
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, UnicodeDecodeError):
+        return None
+
+
+def _fields_batch(archive_id: int, member: str, record_no, fields, values) -> pa.RecordBatch:
+    n = len(record_no)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.full(n, archive_id, dtype=np.int64)),
+            pa.array([member] * n, pa.string()),
+            pa.array(record_no, pa.int64()),
+            pa.array(fields, pa.string()),
+            values if isinstance(values, pa.Array) else pa.array(values, pa.string()),
+        ],
+        schema=FIELDS_ARROW_SCHEMA,
+    )
+
+
+def _fallback_field_batches(archive_id: int, zf: zipfile.ZipFile, member: str) -> Iterator[pa.RecordBatch]:
+    header, rows = _member_records(zf, member)
+    record_no: list[int] = []
+    fields: list[str] = []
+    values: list[str | None] = []
+    for number, row in enumerate(rows, start=1):
+        for i, name in enumerate(header):
+            record_no.append(number)
+            fields.append(name)
+            values.append(row[i] if i < len(row) else None)
+        if len(record_no) >= BATCH_ROWS:
+            yield _fields_batch(archive_id, member, record_no, fields, values)
+            record_no, fields, values = [], [], []
+    if record_no:
+        yield _fields_batch(archive_id, member, record_no, fields, values)
+
+
+def _arrow_field_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("archive_id").to_pylist()
+        contents = batch.column("content")
+        for i, archive_id in enumerate(ids):
+            zf = open_archive(contents[i].as_py())
+            if zf is None:
+                continue
+            names = set(zf.namelist())
+            for member in EXPECTED_MEMBERS:
+                if member not in names:
+                    continue
+                table = _arrow_text_table(zf.read(member))
+                if table is None:
+                    yield from _fallback_field_batches(archive_id, zf, member)
+                    continue
+                if table.num_rows <= 1:
+                    continue
+                header = [table.column(c)[0].as_py() for c in table.column_names]
+                body = table.slice(1)
+                numbers = np.arange(1, body.num_rows + 1, dtype=np.int64)
+                for name, column in zip(header, body.column_names):
+                    yield _fields_batch(archive_id, member, numbers, [name] * body.num_rows,
+                                        body.column(column).combine_chunks())
+
+
 def _spread(archives: DataFrame) -> DataFrame:
     """Give small inputs at least one partition per core; large inputs keep their split."""
     return spread(archives)
@@ -331,8 +398,8 @@ def member_bytes(archives: DataFrame) -> DataFrame:
 
 def member_fields(archives: DataFrame) -> DataFrame:
     """Every field of every data record of the expected members, as text."""
-    return _spread(archives.select("archive_id", "content")).mapInPandas(
-        _field_batches, FIELDS_SCHEMA
+    return _spread(archives.select("archive_id", "content")).mapInArrow(
+        _arrow_field_batches, FIELDS_SCHEMA
     )
 
 
