@@ -24,9 +24,28 @@ RECOMMENDED_CONF = {
 }
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings above on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
+# Additional settings for a large cluster reading tens of terabytes. Shuffles
+# start with many partitions and adaptive execution coalesces them to about
+# 256 MiB each, so no reduce task holds more than fits in executor memory;
+# scans split files into 256 MiB pieces; a dimension is broadcast only while
+# it stays below 64 MiB at runtime, else it is shuffle-joined; a shuffle
+# partition five times the median (and above 512 MiB) is split as skewed.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
+def apply_recommended_conf(spark: SparkSession, cluster: bool = False) -> None:
+    """Set the runtime SQL settings above on an existing session (``cluster`` adds CLUSTER_CONF)."""
+    settings = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in settings.items():
         spark.conf.set(key, value)
 
 
