@@ -4,9 +4,9 @@ Every join is a LEFT OUTER equi-join on one text key; the driving table
 decides which unmatched rows survive. ``keys`` adds partition columns (such as
 ``feed_name``) to every join condition, so tables of different feeds never mix.
 
-Chains driven by the large stop-times table (fact on the left) are written
-directly: Spark may broadcast the dimension on the right, or shuffle both sides
-by the key. Chains driven by a dimension put the fact on the preserved side's
+Chains driven by the large stop-times table (fact on the left) join trips to
+their routes first, at trip level, so the fact meets one trip-level table and
+is shuffled by trip_id at most once; Spark may instead broadcast that table. Chains driven by a dimension put the fact on the preserved side's
 opposite, where a broadcast is impossible for an outer join. Those are written
 as an inner join of the fact to the (small) driving rows, plus the driving rows
 that have no fact, found by an anti join against the fact's distinct keys. The
@@ -84,10 +84,12 @@ def join_fact_dimensions(st: DataFrame, s: DataFrame, t: DataFrame, r: DataFrame
     Columns: trip_id, stop_id, stop_sequence, stop_name, route_id, service_id,
     route_short_name, route_type. Ids come from the stop time, route_id from the trip.
     """
+    trips = t.select("trip_id", "route_id", "service_id").join(
+        r.select("route_id", "route_short_name", "route_type"), "route_id", "left"
+    )
     return (
         st.select("trip_id", "stop_id", "stop_sequence")
-        .join(t.select("trip_id", "route_id", "service_id"), "trip_id", "left")
-        .join(r.select("route_id", "route_short_name", "route_type"), "route_id", "left")
+        .join(trips, "trip_id", "left")
         .join(s.select("stop_id", "stop_name"), "stop_id", "left")
         .select(
             "trip_id", "stop_id", "stop_sequence", "stop_name",
@@ -101,11 +103,11 @@ def join_fact_to_route(st: DataFrame, t: DataFrame, r: DataFrame) -> DataFrame:
 
     Columns: trip_id, stop_id, route_id, route_short_name, route_long_name.
     """
-    return (
-        st.select("trip_id", "stop_id")
-        .join(t.select("trip_id", "route_id"), "trip_id", "left")
-        .join(r.select("route_id", "route_short_name", "route_long_name"), "route_id", "left")
-        .select("trip_id", "stop_id", "route_id", "route_short_name", "route_long_name")
+    trips = t.select("trip_id", "route_id").join(
+        r.select("route_id", "route_short_name", "route_long_name"), "route_id", "left"
+    )
+    return st.select("trip_id", "stop_id").join(trips, "trip_id", "left").select(
+        "trip_id", "stop_id", "route_id", "route_short_name", "route_long_name"
     )
 
 

@@ -39,21 +39,23 @@ def fct_trip_stops(
 ) -> DataFrame:
     """Denormalised timetable: every staged stop time with its stop, trip and route.
 
-    Stop times drive three LEFT joins, so unmatched stop times stay once with
-    NULL attributes, and a repeated dimension key repeats the row. The trip is
-    joined first (largest dimension), then the route through the trip's
-    route_id, then the stop. The output is as large as the stop times, so a
-    stop-times input with fewer partitions than cores is spread first, letting
-    every core write its share.
+    Stop times drive LEFT joins, so unmatched stop times stay once with NULL
+    attributes, and a repeated dimension key repeats the row. Trips are joined
+    to their routes first, at trip level (``st ⟕ (t ⟕ r)`` equals
+    ``(st ⟕ t) ⟕ r`` because the route condition rejects NULL trips), so the
+    stop times meet one trip-level table and are shuffled by trip_id at most
+    once, then by stop_id for the stops. The output is as large as the stop
+    times, so a stop-times input with fewer partitions than cores is spread
+    first, letting every core write its share.
     """
     k = list(keys)
-    trips = t.select(*k, "trip_id", "route_id", "trip_headsign", "direction_id")
-    routes = r.select(*k, "route_id", "route_short_name", "route_long_name")
+    trips = t.select(*k, "trip_id", "route_id", "trip_headsign", "direction_id").join(
+        r.select(*k, "route_id", "route_short_name", "route_long_name"), [*k, "route_id"], "left"
+    )
     stops = s.select(*k, "stop_id", "stop_name", "stop_lat", "stop_lon")
     return (
         spread(st.select(*k, "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"))
         .join(trips, [*k, "trip_id"], "left")
-        .join(routes, [*k, "route_id"], "left")
         .join(stops, [*k, "stop_id"], "left")
         .select(*k, *FCT_TRIP_STOPS)
     )
