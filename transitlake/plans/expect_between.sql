@@ -48,11 +48,11 @@ WITH r AS (SELECT * FROM raw_routes WHERE route_id IS NOT NULL),
                    COUNT(*) FILTER (WHERE total_trips < 1 OR total_trips > 10000) FROM busiest
          UNION ALL SELECT 'busiest_routes', 5, 'expect_column_values_to_be_between', 'avg_stops_per_trip', 1, 200,
                    COUNT(*) FILTER (WHERE avg_stops_per_trip < 1 OR avg_stops_per_trip > 200) FROM busiest),
-     judged AS (
+     evaluated AS (
          SELECT *, CASE WHEN check_type = 'expect_table_row_count_to_be_between'
                         THEN observed BETWEEN min_value AND max_value
                         ELSE observed = 0 END AS success
          FROM checks)
 SELECT suite, column_name, CAST(min_value AS DOUBLE) AS min_value, CAST(max_value AS DOUBLE) AS max_value,
        CAST(observed AS BIGINT) AS unexpected, success
-FROM judged WHERE check_type = 'expect_column_values_to_be_between'
+FROM evaluated WHERE check_type = 'expect_column_values_to_be_between'

@@ -48,7 +48,7 @@ WITH r AS (SELECT * FROM raw_routes WHERE route_id IS NOT NULL),
                    COUNT(*) FILTER (WHERE total_trips < 1 OR total_trips > 10000) FROM busiest
          UNION ALL SELECT 'busiest_routes', 5, 'expect_column_values_to_be_between', 'avg_stops_per_trip', 1, 200,
                    COUNT(*) FILTER (WHERE avg_stops_per_trip < 1 OR avg_stops_per_trip > 200) FROM busiest),
-     judged AS (
+     evaluated AS (
          SELECT *, CASE WHEN check_type = 'expect_table_row_count_to_be_between'
                         THEN observed BETWEEN min_value AND max_value
                         ELSE observed = 0 END AS success
@@ -57,5 +57,5 @@ SELECT suite,
        CAST(COUNT(*) FILTER (WHERE success) AS INTEGER) AS passed,
        CAST(COUNT(*) AS INTEGER) AS total,
        COALESCE(LIST(check_type ORDER BY position) FILTER (WHERE NOT success), []) AS failed_types
-FROM judged
+FROM evaluated
 GROUP BY suite
