@@ -35,7 +35,7 @@ from transitlake.functions.numbers import (
     is_valid_float_text,
     is_valid_int_text,
 )
-from transitlake.plans.publish import Warehouse
+from transitlake.plans.publish import Warehouse, publish_tables
 from transitlake.session import new_run_id, remove_own_folder
 from transitlake.schemas import (
     MEMBER_TABLES,
@@ -267,14 +267,15 @@ def ingest(
     meta = archives.select("archive_id", "feed_name", "received_at")
     report = warehouse.publish_table(load_report(meta, staged), "load_report")
     current = warehouse.publish_table(snapshot(report), "feed_snapshot")
+    tables = {}
     for table in RAW_TABLES:
         winners = current.where(F.col("table_name") == table).select("archive_id", "feed_name")
-        rows = (
+        tables[f"raw_{table}"] = (
             typed_rows(staged, table)
             .join(winners, "archive_id", "inner")
             .select("feed_name", *WANTED_COLUMNS[table], F.localtimestamp().alias("loaded_at"))
         )
-        warehouse.publish_table(rows, f"raw_{table}", partition_by=("feed_name",))
+    publish_tables(warehouse, tables, partition_by=("feed_name",))
     remove_own_folder(spark, staging_path)
     return IngestResult(report, current, warehouse)
 

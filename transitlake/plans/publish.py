@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +115,25 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def publish_tables(
+    warehouse: Warehouse, frames: dict[str, DataFrame], partition_by: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """Publish several independent tables at once; returns the stored tables by name.
+
+    Each table is its own Spark job, submitted from its own thread, so stages
+    with few tasks (a small input, a final aggregate) of one table overlap with
+    the work of the others instead of leaving executors idle. Each table is
+    still replaced as one unit; if any write fails, the error is raised after
+    the others finish, and the failed table keeps its previous version.
+    """
+    if len(frames) <= 1:
+        return {name: warehouse.publish_table(df, name, partition_by) for name, df in frames.items()}
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(warehouse.publish_table, df, name, partition_by)
+                   for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """Create or replace the session view ``name`` from a SELECT statement.
 

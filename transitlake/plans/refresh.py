@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from transitlake.operators import staging
 from transitlake.plans import marts
 from transitlake.plans.ingest import ingest
-from transitlake.plans.publish import Warehouse
+from transitlake.plans.publish import Warehouse, publish_tables
 from transitlake.schemas import RAW_TABLES, raw_schema
 from transitlake.sources.tables import RawTables
 
@@ -82,10 +82,7 @@ def refresh_models(
 ) -> DataFrame:
     """Publish staging views and the six mart tables; return (…keys, model, kind, rows)."""
     views = publish_staging(spark, raw, keys)
-    stored = {
-        name: warehouse.publish_table(df, name, partition_by=partition_by)
-        for name, df in build_marts(views, keys).items()
-    }
+    stored = publish_tables(warehouse, build_marts(views, keys), partition_by)
     return reduce(
         DataFrame.unionByName,
         _counts(views, "view", keys) + _counts(stored, "table", keys),
