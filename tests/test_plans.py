@@ -51,6 +51,8 @@ def test_key_filters_reach_the_scan(spark):
     assert "ReadSchema: struct<trip_id:string,stop_id:string>" in text
 
 
-def test_busiest_routes_has_no_expand(spark):
-    text = plan_text(mart_frames(spark, table_folder("sf0.001"))["fct_busiest_routes"])
+@pytest.mark.parametrize("name", ["fct_busiest_routes", "fct_stops_per_route", "fct_stop_popularity",
+                                  "fct_direction_analysis"])
+def test_fact_marts_have_no_expand(spark, name):
+    text = plan_text(mart_frames(spark, table_folder("sf0.001"))[name])
     assert "Expand" not in text

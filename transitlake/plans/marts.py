@@ -75,15 +75,27 @@ def fct_stops_per_route(
     """Distinct stops and trips seen in stop times, per route name pair.
 
     Stop times of unknown trips or routes fall under NULL names; routes
-    without stop times do not appear.
+    without stop times do not appear. Trips are counted from the distinct
+    trip ids of the stop times (a map-side-combined aggregate) joined to their
+    route names at trip level; stops from the stop times joined once to those
+    names and reduced to distinct (names, stop) pairs. Neither count needs an
+    ``Expand`` of the stop-time rows.
     """
     k = list(keys)
+    g = [*k, "route_short_name", "route_long_name"]
     names = trip_route_names(t, r, k).select(*k, "trip_id", "route_short_name", "route_long_name")
-    calls = st.select(*k, "trip_id", "stop_id").join(names, [*k, "trip_id"], "left")
-    return calls.groupBy(*k, "route_short_name", "route_long_name").agg(
-        F.count_distinct("stop_id").alias("total_stops"),
-        F.count_distinct("trip_id").alias("total_trips"),
+    trips = (
+        st.select(*k, "trip_id").distinct()
+        .join(names, [*k, "trip_id"], "left")
+        .groupBy(*g).agg(F.count_distinct("trip_id").alias("total_trips"))
+    )
+    stops = (
+        st.select(*k, "trip_id", "stop_id")
+        .join(names, [*k, "trip_id"], "left")
+        .select(*g, "stop_id").distinct()
+        .groupBy(*g).agg(F.count(F.lit(1)).alias("total_stops"))
     )
+    return null_safe_join(trips, stops, g, "left").select(*g, _zero("total_stops"), "total_trips")
 
 
 BUSIEST_GROUP = ("route_short_name", "route_long_name", "route_type")
