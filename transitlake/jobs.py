@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.functions import labels, numbers
+from transitlake.functions.nulls import null_if_token
 from transitlake.operators import aggregates, joins, ordering, staging
 from transitlake.plans import checks, integrity, marts
 from transitlake.plans import ingest as loader
@@ -76,13 +78,13 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
 # -- scalar functions ------------------------------------------------------------
 
 def route_type_label(spark: SparkSession, folder: str) -> DataFrame:
-    from transitlake.functions.labels import route_type_label as label
-    return _r(spark, folder).select("route_id", "route_type", label(F.col("route_type")).alias("transit_type"))
+    return _r(spark, folder).select(
+        "route_id", "route_type", labels.route_type_label(F.col("route_type")).alias("transit_type"))
 
 
 def direction_label(spark: SparkSession, folder: str) -> DataFrame:
-    from transitlake.functions.labels import direction_label as label
-    return _t(spark, folder).select("trip_id", "direction_id", label(F.col("direction_id")).alias("direction_label"))
+    return _t(spark, folder).select(
+        "trip_id", "direction_id", labels.direction_label(F.col("direction_id")).alias("direction_label"))
 
 
 def _route_events(spark, folder) -> DataFrame:
@@ -108,30 +110,27 @@ def _route_events(spark, folder) -> DataFrame:
 
 
 def decimal_divide(spark: SparkSession, folder: str) -> DataFrame:
-    from transitlake.functions.numbers import nullif_zero as nz
     ev = _route_events(spark, folder)
     # Both counts are exact in a double, and IEEE division rounds the exact
     # quotient once, so this is the nearest double to events / trips.
-    ratio = F.col("events").cast("double") / nz(F.col("trips")).cast("double")
+    ratio = F.col("events").cast("double") / numbers.nullif_zero(F.col("trips")).cast("double")
     return ev.select("route_id", "events", "trips", ratio.alias("ratio"))
 
 
 def nullif_zero(spark: SparkSession, folder: str) -> DataFrame:
-    from transitlake.functions.numbers import nullif_zero as nz
     r, t = _r(spark, folder), _t(spark, folder)
     trips = t.where(F.col("route_id").isNotNull()).groupBy("route_id").agg(
         F.count_distinct("trip_id").alias("trips"))
     return r.select("route_id").distinct().join(trips, "route_id", "left").select(
         "route_id",
         F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"),
-        nz(F.coalesce(F.col("trips"), F.lit(0)).cast("bigint")).alias("divisor"),
+        numbers.nullif_zero(F.coalesce(F.col("trips"), F.lit(0)).cast("bigint")).alias("divisor"),
     )
 
 
 def round_half_up(spark: SparkSession, folder: str) -> DataFrame:
-    from transitlake.functions.numbers import average_per
     ev = _route_events(spark, folder)
-    return ev.select("route_id", average_per(F.col("events"), F.col("trips")).alias("avg_stops_per_trip"))
+    return ev.select("route_id", numbers.average_per(F.col("events"), F.col("trips")).alias("avg_stops_per_trip"))
 
 
 # -- joins -----------------------------------------------------------------------
@@ -383,7 +382,6 @@ def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    from transitlake.functions.nulls import null_if_token
     records = zips.member_records(read_archives(spark, folder))
     return _wanted_long(records, null_if_token).select(
         "archive_id", "member", "record_no", "column_name", "value")
