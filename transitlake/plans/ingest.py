@@ -40,7 +40,6 @@ from transitlake.session import new_run_id, remove_own_folder
 from transitlake.schemas import (
     MEMBER_TABLES,
     RAW_TABLES,
-    TABLE_MEMBERS,
     TYPED_COLUMNS,
     WANTED_COLUMNS,
     raw_schema,
@@ -278,7 +277,3 @@ def ingest(
     publish_tables(warehouse, tables, partition_by=("feed_name",))
     remove_own_folder(spark, staging_path)
     return IngestResult(report, current, warehouse)
-
-
-def table_member(table: str) -> str:
-    return TABLE_MEMBERS[table]
