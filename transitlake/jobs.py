@@ -213,6 +213,11 @@ def fct_route_type_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, df, "fct_route_type_summary")
 
 
+def service_pattern_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and stop events per route name pair and service pattern."""
+    return marts.service_pattern_trips(_t(spark, folder), _r(spark, folder), _st(spark, folder))
+
+
 def busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest-routes mart, computed without storing it."""
     return marts.fct_busiest_routes(_r(spark, folder), _t(spark, folder), _st(spark, folder))

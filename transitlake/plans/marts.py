@@ -252,3 +252,29 @@ def fct_route_type_summary(r: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "total_routes",
         "unique_route_names",
     )
+
+
+SERVICE_GROUP = ("route_short_name", "route_long_name", "service_id")
+
+
+def service_pattern_trips(
+    t: DataFrame, r: DataFrame, st: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Trips and stop events per route name pair and service pattern (weekday, Saturday, ...).
+
+    Every staged trip counts under the names of each route row of its route_id
+    (NULL names for unknown routes), with or without stop times. Stop events
+    are counted per trip first (one map-side-combined aggregate of the stop
+    times), so only trip-level rows are joined.
+    """
+    k = list(keys)
+    g = [*k, *SERVICE_GROUP]
+    trips = t.select(*k, "trip_id", "route_id", "service_id").join(
+        r.select(*k, "route_id", "route_short_name", "route_long_name"), [*k, "route_id"], "left"
+    )
+    calls = st.groupBy(*k, "trip_id").agg(F.count(F.lit(1)).alias("calls"))
+    per_trip = trips.join(calls, [*k, "trip_id"], "left")
+    return per_trip.groupBy(*g).agg(
+        F.count_distinct("trip_id").alias("total_trips"),
+        F.coalesce(F.sum("calls"), F.lit(0)).cast("bigint").alias("stop_events"),
+    )
