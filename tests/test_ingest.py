@@ -206,3 +206,18 @@ def test_fields_of_ragged_member(spark):
     fields = {(r.record_no, r.field): r.value for r in zips.member_fields(archives).collect()}
     assert fields == {(1, "route_id"): "1", (1, "route_short_name"): None,
                       (2, "route_id"): "2", (2, "route_short_name"): "b"}
+
+
+def test_large_member_with_a_late_ragged_row(spark):
+    # A member bigger than one Arrow block whose short record comes near the end.
+    lines = ["trip_id,arrival_time,departure_time,stop_id,stop_sequence"]
+    lines += [f"T{i},7:00:00,7:01:00,S{i % 50},{i}" for i in range(400_000)]
+    lines.insert(399_000, "Tshort,8:00:00")
+    archives = archives_df(spark, [(1, "city", zip_bytes({"stop_times.txt": "\n".join(lines) + "\n"}))])
+    records = zips.member_records(archives).where("record_no >= 1")
+    stats = records.agg({"record_no": "max", "*": "count"}).first()
+    assert stats[0] == 400_001 and stats[1] == 400_001
+    assert records.select("record_no").distinct().count() == 400_001
+    short = records.where("c1 = 'Tshort'").first()
+    assert short.record_no == 399_000 and short.c3 is None and short.c5 is None
+    assert records.where("record_no = 400001").first().c1 == "T399999"

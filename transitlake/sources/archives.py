@@ -192,31 +192,34 @@ RECORDS_ARROW_SCHEMA = pa.schema(
 )
 
 
-def _arrow_records(data: bytes, wanted: tuple[str, ...]) -> pa.Table | None:
-    """The wanted columns of a member parsed by Arrow's CSV reader, or None.
+ARROW_BLOCK_BYTES = 8 << 20
+
+
+def _arrow_record_stream(zf: zipfile.ZipFile, member: str, wanted: tuple[str, ...]):
+    """A streaming Arrow CSV reader over the wanted columns of a member.
 
     Every field stays text (empty fields are empty text, absent columns NULL);
-    blank lines are skipped and a byte-order mark is ignored. Returns None when
-    Arrow cannot read the member as a rectangular UTF-8 table (ragged rows,
-    invalid bytes, an empty member); the caller then uses ``csv_rows``.
+    blank lines are skipped and a byte-order mark is ignored. The member is
+    decompressed and parsed block by block, so memory stays bounded by the
+    block size whatever the member's size. Raises ``pa.ArrowInvalid`` when Arrow
+    cannot read the member as a rectangular UTF-8 table.
     """
-    try:
-        table = pacsv.read_csv(
-            io.BytesIO(data),
-            read_options=pacsv.ReadOptions(use_threads=False),
-            parse_options=pacsv.ParseOptions(newlines_in_values=True),
-            convert_options=pacsv.ConvertOptions(
-                include_columns=list(wanted),
-                include_missing_columns=True,
-                column_types={name: pa.string() for name in wanted},
-                null_values=[],
-                strings_can_be_null=False,
-                quoted_strings_can_be_null=False,
-            ),
-        )
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, UnicodeDecodeError):
-        return None
-    return table
+    return pacsv.open_csv(
+        zf.open(member),
+        read_options=pacsv.ReadOptions(use_threads=False, block_size=ARROW_BLOCK_BYTES),
+        parse_options=pacsv.ParseOptions(newlines_in_values=True),
+        convert_options=pacsv.ConvertOptions(
+            include_columns=list(wanted),
+            include_missing_columns=True,
+            column_types={name: pa.string() for name in wanted},
+            null_values=[],
+            strings_can_be_null=False,
+            quoted_strings_can_be_null=False,
+        ),
+    )
+
+
+ARROW_ERRORS = (pa.ArrowInvalid, pa.ArrowNotImplementedError, UnicodeDecodeError)
 
 
 def _batch_of(archive_id: int, member: str | None, is_valid: bool, first_record: int,
@@ -236,13 +239,18 @@ def _batch_of(archive_id: int, member: str | None, is_valid: bool, first_record:
     return pa.RecordBatch.from_arrays(arrays, schema=RECORDS_ARROW_SCHEMA)
 
 
-def _fallback_records(zf: zipfile.ZipFile, member: str, wanted: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+def _fallback_records(
+    zf: zipfile.ZipFile, member: str, wanted: tuple[str, ...], skip: int = 0
+) -> Iterator[pa.RecordBatch]:
+    """Records of a member read with Python's csv module, after the first ``skip`` records."""
     header, rows = _member_records(zf, member)
     positions = _conform_positions(header, wanted)
     cols: list[list] = [[] for _ in wanted]
-    first = 1
+    first = skip + 1
     count = 0
-    for row in rows:
+    for number, row in enumerate(rows, start=1):
+        if number <= skip:
+            continue
         n = len(row)
         for values, p in zip(cols, positions):
             values.append(row[p] if p is not None and p < n else None)
@@ -271,17 +279,18 @@ def _arrow_record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                     continue
                 wanted = WANTED_COLUMNS[MEMBER_TABLES[member]]
                 yield _batch_of(archive_id, member, True, 0, None, 1)
-                table = _arrow_records(zf.read(member), wanted)
-                if table is None:
-                    for part in _fallback_records(zf, member, wanted):
+                done = 0
+                try:
+                    for chunk in _arrow_record_stream(zf, member, wanted):
+                        columns = [chunk.column(name).cast(pa.string()) for name in wanted]
+                        yield _batch_of(archive_id, member, True, done + 1, columns, chunk.num_rows)
+                        done += chunk.num_rows
+                except ARROW_ERRORS:
+                    # Arrow stops at the first record it cannot read; the csv
+                    # module reads the rest with the same rules.
+                    for part in _fallback_records(zf, member, wanted, skip=done):
                         yield _batch_of(archive_id, member, True, part.column("record_no")[0].as_py(),
                                         [part.column(c) for c in VALUE_COLUMNS[: len(wanted)]], part.num_rows)
-                    continue
-                first = 1
-                for chunk in table.to_batches(max_chunksize=BATCH_ROWS):
-                    columns = [chunk.column(name).cast(pa.string()) for name in wanted]
-                    yield _batch_of(archive_id, member, True, first, columns, chunk.num_rows)
-                    first += chunk.num_rows
 
 
 FIELDS_ARROW_SCHEMA = pa.schema(
@@ -295,25 +304,27 @@ FIELDS_ARROW_SCHEMA = pa.schema(
 )
 
 
-def _arrow_text_table(data: bytes) -> pa.Table | None:
-    """Every field of a member as text, header row first, or None when Arrow cannot read it."""
-    read = pacsv.ReadOptions(use_threads=False, autogenerate_column_names=True)
+def _arrow_text_stream(zf: zipfile.ZipFile, member: str):
+    """A streaming Arrow reader of every field of a member as text, header row first.
+
+    Raises ``pa.ArrowInvalid`` when Arrow cannot read the member as a
+    rectangular UTF-8 table.
+    """
+    read = pacsv.ReadOptions(use_threads=False, autogenerate_column_names=True,
+                             block_size=ARROW_BLOCK_BYTES)
     parse = pacsv.ParseOptions(newlines_in_values=True)
-    try:
-        width = len(pacsv.open_csv(io.BytesIO(data), read_options=read, parse_options=parse).schema)
-        return pacsv.read_csv(
-            io.BytesIO(data),
-            read_options=read,
-            parse_options=parse,
-            convert_options=pacsv.ConvertOptions(
-                column_types={f"f{i}": pa.string() for i in range(width)},
-                null_values=[],
-                strings_can_be_null=False,
-                quoted_strings_can_be_null=False,
-            ),
-        )
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, UnicodeDecodeError):
-        return None
+    width = len(pacsv.open_csv(zf.open(member), read_options=read, parse_options=parse).schema)
+    return pacsv.open_csv(
+        zf.open(member),
+        read_options=read,
+        parse_options=parse,
+        convert_options=pacsv.ConvertOptions(
+            column_types={f"f{i}": pa.string() for i in range(width)},
+            null_values=[],
+            strings_can_be_null=False,
+            quoted_strings_can_be_null=False,
+        ),
+    )
 
 
 def _fields_batch(archive_id: int, member: str, record_no, fields, values) -> pa.RecordBatch:
@@ -330,12 +341,17 @@ def _fields_batch(archive_id: int, member: str, record_no, fields, values) -> pa
     )
 
 
-def _fallback_field_batches(archive_id: int, zf: zipfile.ZipFile, member: str) -> Iterator[pa.RecordBatch]:
+def _fallback_field_batches(
+    archive_id: int, zf: zipfile.ZipFile, member: str, skip: int = 0
+) -> Iterator[pa.RecordBatch]:
+    """Fields of a member read with Python's csv module, after the first ``skip`` records."""
     header, rows = _member_records(zf, member)
     record_no: list[int] = []
     fields: list[str] = []
     values: list[str | None] = []
     for number, row in enumerate(rows, start=1):
+        if number <= skip:
+            continue
         for i, name in enumerate(header):
             record_no.append(number)
             fields.append(name)
@@ -359,18 +375,22 @@ def _arrow_field_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             for member in EXPECTED_MEMBERS:
                 if member not in names:
                     continue
-                table = _arrow_text_table(zf.read(member))
-                if table is None:
-                    yield from _fallback_field_batches(archive_id, zf, member)
-                    continue
-                if table.num_rows <= 1:
-                    continue
-                header = [table.column(c)[0].as_py() for c in table.column_names]
-                body = table.slice(1)
-                numbers = np.arange(1, body.num_rows + 1, dtype=np.int64)
-                for name, column in zip(header, body.column_names):
-                    yield _fields_batch(archive_id, member, numbers, [name] * body.num_rows,
-                                        body.column(column).combine_chunks())
+                header: list[str] | None = None
+                done = 0
+                try:
+                    for chunk in _arrow_text_stream(zf, member):
+                        if header is None:
+                            header = [chunk.column(i)[0].as_py() for i in range(chunk.num_columns)]
+                            chunk = chunk.slice(1)
+                        n = chunk.num_rows
+                        if n == 0:
+                            continue
+                        numbers = np.arange(done + 1, done + n + 1, dtype=np.int64)
+                        for i, name in enumerate(header):
+                            yield _fields_batch(archive_id, member, numbers, [name] * n, chunk.column(i))
+                        done += n
+                except ARROW_ERRORS:
+                    yield from _fallback_field_batches(archive_id, zf, member, skip=done)
 
 
 def _spread(archives: DataFrame) -> DataFrame:
