@@ -62,18 +62,25 @@ def orphan_report(raw: RawTables) -> DataFrame:
             F.count_if(F.col("trip_id").isNull() | F.col("stop_id").isNull()).alias("n")
         ).select(F.lit("dropped_stop_times").alias("check"), "n"),
     ]
+    # Stop times are reduced to one count per trip id and per stop id first
+    # (map-side combined), so the key checks join per-key counts, never
+    # stop-time rows.
     trip_keys = t.select("trip_id").distinct()
     stop_keys = s.select("stop_id").distinct()
     route_keys = r.select("route_id").distinct()
-    st_trips = st.select("trip_id").distinct()
-    st_stops = st.select("stop_id").distinct()
+    calls_per_trip = st.groupBy("trip_id").agg(F.count(F.lit(1)).alias("calls"))
+    calls_per_stop = st.groupBy("stop_id").agg(F.count(F.lit(1)).alias("calls"))
+
+    def calls(name: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.coalesce(F.sum("calls"), F.lit(0)).alias("n")).select(F.lit(name).alias("check"), "n")
+
     key_checks = [
         _one("routes_without_trips",
              route_keys.join(t.select("route_id").distinct(), "route_id", "left_anti")),
-        _one("unvisited_stops", stop_keys.join(st_stops, "stop_id", "left_anti")),
-        _one("trips_without_stop_times", trip_keys.join(st_trips, "trip_id", "left_anti")),
-        _one("stop_times_unknown_trip", st.select("trip_id").join(trip_keys, "trip_id", "left_anti")),
-        _one("stop_times_unknown_stop", st.select("stop_id").join(stop_keys, "stop_id", "left_anti")),
+        _one("unvisited_stops", stop_keys.join(calls_per_stop, "stop_id", "left_anti")),
+        _one("trips_without_stop_times", trip_keys.join(calls_per_trip, "trip_id", "left_anti")),
+        calls("stop_times_unknown_trip", calls_per_trip.join(trip_keys, "trip_id", "left_anti")),
+        calls("stop_times_unknown_stop", calls_per_stop.join(stop_keys, "stop_id", "left_anti")),
         _one("trips_unknown_route",
              t.where(F.col("route_id").isNotNull()).select("route_id").join(route_keys, "route_id", "left_anti")),
     ]
