@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.clock import clock_seconds, clock_text
 from transitlake.plans.checks import DEFAULT_BOUNDS
-from transitlake.plans.marts import STOP_GROUP
+from transitlake.plans.marts import STOP_GROUP, stop_times_span_text
 from transitlake.sources.tables import RawTables
 from transitlake.operators import staging
 
@@ -111,15 +111,14 @@ def stop_service_span(s: DataFrame, st: DataFrame) -> DataFrame:
 def approx_stop_popularity(s: DataFrame, st: DataFrame, t: DataFrame) -> DataFrame:
     """The stop popularity mart with serving routes estimated by a sketch."""
     stats = (
-        st.select("trip_id", "stop_id", "arrival_time", "departure_time")
+        st.select("trip_id", "stop_id")
         .join(t.select("trip_id", "route_id"), "trip_id", "left")
         .groupBy("stop_id")
         .agg(
             F.count(F.lit(1)).alias("visits"),
             F.approx_count_distinct("route_id", SKETCH_RSD).alias("routes"),
-            F.min("arrival_time").alias("earliest_arrival"),
-            F.max("departure_time").alias("latest_departure"),
         )
+        .join(stop_times_span_text(st), "stop_id", "left")
     )
     stops = s.groupBy(*STOP_GROUP).agg(F.count(F.lit(1)).alias("copies"))
     return stops.join(stats, "stop_id", "left").select(

@@ -153,30 +153,37 @@ def fct_busiest_routes(
 STOP_GROUP = ("stop_id", "stop_name", "stop_lat", "stop_lon")
 
 
+def stop_times_span_text(st: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Least arrival and greatest departure text per stop id, compared in code-point order.
+
+    Minimum and maximum of text plan as a sort-based aggregate, so this runs
+    directly on the stop times' three columns, apart from any join.
+    """
+    k = list(keys)
+    return st.groupBy(*k, "stop_id").agg(
+        F.min("arrival_time").alias("earliest_arrival"),
+        F.max("departure_time").alias("latest_departure"),
+    )
+
+
 def stop_visit_stats(st: DataFrame, t: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per stop id of the stop times: visits, distinct routes, first and last time text.
 
     Visits count (stop time, trip row) combinations, a stop time of an unknown
-    trip once. Routes are not checked against the routes table.
+    trip once. Routes are not checked against the routes table. Counts come
+    from hash aggregation of the stop times joined to trips (first per stop and
+    route, then per stop); the text span from ``stop_times_span_text``.
     """
     k = list(keys)
-    return (
-        st.select(*k, "trip_id", "stop_id", "arrival_time", "departure_time")
+    counts = (
+        st.select(*k, "trip_id", "stop_id")
         .join(t.select(*k, "trip_id", "route_id"), [*k, "trip_id"], "left")
         .groupBy(*k, "stop_id", "route_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("arrival_time").alias("first_arrival"),
-            F.max("departure_time").alias("last_departure"),
-        )
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy(*k, "stop_id")
-        .agg(
-            F.sum("n").alias("visits"),
-            F.count("route_id").alias("routes"),
-            F.min("first_arrival").alias("earliest_arrival"),
-            F.max("last_departure").alias("latest_departure"),
-        )
+        .agg(F.sum("n").alias("visits"), F.count("route_id").alias("routes"))
     )
+    return counts.join(stop_times_span_text(st, k), [*k, "stop_id"], "left")
 
 
 def fct_stop_popularity(
