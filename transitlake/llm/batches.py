@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 # Words are runs of anything but blank and the ASCII controls tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Batches are worked on and returned in slices of this many rows, to bound the workers' memory.
+SLICE_ROWS = 1024
+
 Compute = Callable[[pa.RecordBatch], "list[pa.Array]"]
 
 
@@ -30,8 +33,9 @@ def with_columns(df: DataFrame, start: Callable[[], Compute], fields: Sequence[T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for begin in range(0, whole.num_rows, SLICE_ROWS):
+                batch = whole.slice(begin, SLICE_ROWS)
                 arrays = [batch.column(batch.schema.get_field_index(c)) for c in kept]
                 yield pa.RecordBatch.from_arrays(arrays + compute(batch), names=kept + names)
 
