@@ -32,8 +32,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """
     groups = simhash.near_duplicates(docs, "doc_id", shingle=queries.SHINGLE_WORDS, max_bits=queries.MAX_BITS)
     surplus = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    repeated = groups.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id")
-    kept = docs.join(surplus, "doc_id", "left_anti")
+    kept = docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    repeated = (docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
+                .select("doc_id").checkpoint())
+    if repeated.isEmpty():
+        return kept
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 

@@ -64,7 +64,7 @@ def longest_repeats(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         first = np.maximum.accumulate(np.where(new_group, np.arange(len(active)), 0))
         place = np.maximum.accumulate(np.where(new_rank, np.arange(len(active)), 0))
         rank[active] = group + place - first
-        levels.append(rank.copy())
+        levels.append(rank.astype(np.int32))
         alone = new_rank & np.concatenate((new_rank[1:], [True]))
         active = active[~alone]
         step = step * 2 or 1

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are handled in groups of about this many characters, to bound memory.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 1_000_000
 
 
 def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
