@@ -14,7 +14,7 @@ CLOCK_PATTERN = r"^\s*(\d+):([0-5]\d):([0-5]\d)\s*$"
 
 
 def clock_seconds(col: Column) -> Column:
-    """Seconds after the start of the service day, or NULL for other texts.
+    """Seconds after the start of the service day, or NULL for other texts and for hours beyond any clock.
 
     One pattern match validates the text; the three fields are then split on
     ':' and cast (casts ignore the surrounding spaces), avoiding one regular
@@ -24,7 +24,9 @@ def clock_seconds(col: Column) -> Column:
     hours = F.element_at(parts, 1).try_cast("long")
     minutes = F.element_at(parts, 2).try_cast("long")
     seconds = F.element_at(parts, 3).try_cast("long")
-    return F.when(col.rlike(CLOCK_PATTERN), hours * 3600 + minutes * 60 + seconds)
+    return F.when(
+        col.rlike(CLOCK_PATTERN), F.try_add(F.try_multiply(hours, F.lit(3600)), minutes * 60 + seconds)
+    )
 
 
 def clock_text(seconds: Column) -> Column:

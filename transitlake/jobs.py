@@ -17,12 +17,12 @@ from transitlake.operators import aggregates, joins, ordering, staging
 from transitlake.plans import checks, integrity, marts
 from transitlake.plans import ingest as loader
 from transitlake.plans import refresh
-from transitlake.plans.publish import Warehouse, publish_view
+from transitlake.plans.publish import Warehouse, folder_id, publish_view
 from transitlake.schemas import MEMBER_TABLES, RAW_TABLES, TABLE_MEMBERS, WANTED_COLUMNS
-from transitlake.session import run_dir
+from transitlake.session import run_dir, shared_dir
 from transitlake.sources import archives as zips
 from transitlake.sources import jdbc
-from transitlake.sources.tables import read_archives, read_raw, read_raw_tables
+from transitlake.sources.tables import read_archives, read_raw, read_raw_tables, table_path
 from transitlake.sources.tables import table_scan as _table_scan
 from transitlake.streaming.feed_stream import FeedStream, parquet_inbox, run_until_caught_up
 
@@ -179,38 +179,38 @@ def min_max_text(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- marts (each written as a stored table and read back) -----------------------------
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return Warehouse.default(spark).publish_table(df, name)
+def _stored(spark: SparkSession, folder: str, df: DataFrame, name: str) -> DataFrame:
+    return Warehouse.for_folder(spark, folder, "network").publish_table(df, name)
 
 
 def fct_trip_stops(spark: SparkSession, folder: str) -> DataFrame:
     df = marts.fct_trip_stops(_r(spark, folder), _s(spark, folder), _t(spark, folder), _st(spark, folder))
-    return _stored(spark, df, "fct_trip_stops")
+    return _stored(spark, folder, df, "fct_trip_stops")
 
 
 def fct_stops_per_route(spark: SparkSession, folder: str) -> DataFrame:
     df = marts.fct_stops_per_route(_r(spark, folder), _t(spark, folder), _st(spark, folder))
-    return _stored(spark, df, "fct_stops_per_route")
+    return _stored(spark, folder, df, "fct_stops_per_route")
 
 
 def fct_busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
     df = marts.fct_busiest_routes(_r(spark, folder), _t(spark, folder), _st(spark, folder))
-    return _stored(spark, df, "fct_busiest_routes")
+    return _stored(spark, folder, df, "fct_busiest_routes")
 
 
 def fct_stop_popularity(spark: SparkSession, folder: str) -> DataFrame:
     df = marts.fct_stop_popularity(_s(spark, folder), _st(spark, folder), _t(spark, folder))
-    return _stored(spark, df, "fct_stop_popularity")
+    return _stored(spark, folder, df, "fct_stop_popularity")
 
 
 def fct_direction_analysis(spark: SparkSession, folder: str) -> DataFrame:
     df = marts.fct_direction_analysis(_t(spark, folder), _r(spark, folder), _st(spark, folder))
-    return _stored(spark, df, "fct_direction_analysis")
+    return _stored(spark, folder, df, "fct_direction_analysis")
 
 
 def fct_route_type_summary(spark: SparkSession, folder: str) -> DataFrame:
     df = marts.fct_route_type_summary(_r(spark, folder))
-    return _stored(spark, df, "fct_route_type_summary")
+    return _stored(spark, folder, df, "fct_route_type_summary")
 
 
 def service_pattern_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,7 +445,7 @@ def stamp_loaded_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, folder: str) -> loader.IngestResult:
     return loader.ingest(
-        spark, read_archives(spark, folder), Warehouse.default(spark), run_dir(spark, "staging")
+        spark, read_archives(spark, folder), Warehouse.for_folder(spark, folder, "feeds"), run_dir(spark, "staging")
     )
 
 
@@ -472,8 +472,10 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    stream = FeedStream(spark, run_dir(spark, "feed_stream"))
-    deliveries = parquet_inbox(spark, folder, glob="feed_archives.parquet", files_per_batch=1)
+    """Take in deliveries not yet seen in this folder; a later call goes on where the last one stopped."""
+    stream = FeedStream(spark, f"{shared_dir(spark)}/transitlake/feed_stream/{folder_id(folder)}")
+    # The pattern matches the table whether it is one file or a folder of part files.
+    deliveries = parquet_inbox(spark, f"{folder.rstrip('/')}/feed_archives.parque[t]")
     return run_until_caught_up(stream, deliveries)
 
 
@@ -485,22 +487,23 @@ def jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialize_view(spark: SparkSession, folder: str) -> DataFrame:
-    read_raw(spark, folder, "trips").createOrReplaceTempView("raw_trips")
+    # Naming the path, not its present files, lets later replacements of the table show through.
     columns = ", ".join(staging.STG_TRIPS)
-    return publish_view(spark, "stg_trips", f"SELECT {columns} FROM raw_trips WHERE trip_id IS NOT NULL")
+    source = table_path(folder, "raw_trips")
+    return publish_view(spark, "stg_trips", f"SELECT {columns} FROM parquet.`{source}` WHERE trip_id IS NOT NULL")
 
 
 def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, busiest_routes(spark, folder), "fct_busiest_routes")
+    return _stored(spark, folder, busiest_routes(spark, folder), "fct_busiest_routes")
 
 
 def refresh_models(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.refresh_models(spark, read_raw_tables(spark, folder), Warehouse.default(spark))
+    return refresh.refresh_models(spark, read_raw_tables(spark, folder), Warehouse.for_folder(spark, folder, "network"))
 
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_all(
-        spark, read_archives(spark, folder), Warehouse.default(spark), run_dir(spark, "staging")
+        spark, read_archives(spark, folder), Warehouse.for_folder(spark, folder, "feeds"), run_dir(spark, "staging")
     )
 
 

@@ -13,7 +13,8 @@ The load is one distributed job rather than a loop over archives:
    (received_at, then archive_id). Replacing a table with each load in turn
    leaves exactly that archive's rows, so only the winning loads are written.
 4. ``ingest``: the winning rows are typed, stamped with ``loaded_at`` and
-   published as the next version of each raw table, partitioned by feed.
+   published as the next version of each raw table, partitioned by feed. Feeds
+   whose table did not load keep their stored files.
 
 Missing, failed and invalid loads never touch a table; a load replaces all of
 a feed's rows for its table; a rerun publishes a new version instead of
@@ -22,6 +23,7 @@ appending, so rows are never duplicated.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +37,7 @@ from transitlake.functions.numbers import (
     is_valid_float_text,
     is_valid_int_text,
 )
-from transitlake.plans.publish import Warehouse, publish_tables
+from transitlake.plans.publish import Warehouse
 from transitlake.session import new_run_id, remove_own_folder
 from transitlake.schemas import (
     MEMBER_TABLES,
@@ -44,7 +46,7 @@ from transitlake.schemas import (
     WANTED_COLUMNS,
     raw_schema,
 )
-from transitlake.sources.archives import VALUE_COLUMNS, member_records
+from transitlake.sources.archives import UNREADABLE, VALUE_COLUMNS, member_records
 
 STATUS_INVALID = "invalid"
 STATUS_MISSING = "missing"
@@ -96,7 +98,7 @@ def clean_records(records: DataFrame) -> DataFrame:
 
     Adds ``table_name``; ``kept`` is false for records whose wanted columns are
     all NULL (and for marker rows), ``bad`` is true for kept records holding an
-    unparseable number.
+    unparseable number and for the marker of a member that cannot be read.
     """
     with_table = records.withColumn(
         "table_name", _member_map(MEMBER_TABLES)[F.col("member")]
@@ -109,7 +111,7 @@ def clean_records(records: DataFrame) -> DataFrame:
     )
     kept = (F.col("record_no") >= 1) & F.coalesce(*[F.col(c) for c in VALUE_COLUMNS]).isNotNull()
     return with_table.withColumn("kept", F.coalesce(kept, F.lit(False))).withColumn(
-        "bad", F.col("kept") & ~_by_table(_number_check)
+        "bad", (F.col("kept") & ~_by_table(_number_check)) | F.coalesce(F.col("record_no") == UNREADABLE, F.lit(False))
     )
 
 
@@ -258,6 +260,10 @@ def ingest(
 ) -> IngestResult:
     """Load every archive; publish each feed's raw tables, the report and the snapshot.
 
+    A feed's table is replaced only if one of these archives loads it; the
+    others keep the rows of earlier runs. The report covers these archives, the
+    snapshot all tables.
+
     Decoded records are staged in a new folder below ``staging_root``, which is
     removed again once every table is published.
     """
@@ -265,15 +271,29 @@ def ingest(
     staged = stage_records(archives, staging_path)
     meta = archives.select("archive_id", "feed_name", "received_at")
     report = warehouse.publish_table(load_report(meta, staged), "load_report")
-    current = warehouse.publish_table(snapshot(report), "feed_snapshot")
-    tables = {}
-    for table in RAW_TABLES:
-        winners = current.where(F.col("table_name") == table).select("archive_id", "feed_name")
-        tables[f"raw_{table}"] = (
+    loaded = snapshot(report).checkpoint()
+    # One short row per feed and table.
+    feeds: dict[str, list[str]] = {table: [] for table in RAW_TABLES}
+    for row in loaded.select("table_name", "feed_name").collect():
+        feeds[row["table_name"]].append(row["feed_name"])
+
+    def replace(table: str) -> None:
+        winners = loaded.where(F.col("table_name") == table).select("archive_id", "feed_name")
+        rows = (
             typed_rows(staged, table)
             .join(winners, "archive_id", "inner")
             .select("feed_name", *WANTED_COLUMNS[table], F.localtimestamp().alias("loaded_at"))
         )
-    publish_tables(warehouse, tables, partition_by=("feed_name",))
+        warehouse.replace_partitions(rows, f"raw_{table}", "feed_name", feeds[table])
+
+    with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
+        list(pool.map(replace, RAW_TABLES))
+    # Published last, so it never names a load whose rows are not stored.
+    if warehouse.current("feed_snapshot") is None:
+        held = loaded
+    else:
+        earlier = warehouse.read_table("feed_snapshot", loaded.schema)
+        held = loaded.unionByName(earlier.join(loaded, ["feed_name", "table_name"], "left_anti"))
+    current = warehouse.publish_table(held, "feed_snapshot")
     remove_own_folder(spark, staging_path)
     return IngestResult(report, current, warehouse)

@@ -108,6 +108,10 @@ def stop_service_span(s: DataFrame, st: DataFrame) -> DataFrame:
     )
 
 
+# Logarithm of the number of counters. Sketches of few routes hold the routes themselves, so small counts are exact.
+ROUTE_SKETCH_BITS = 12
+
+
 def approx_stop_popularity(s: DataFrame, st: DataFrame, t: DataFrame) -> DataFrame:
     """The stop popularity mart with serving routes estimated by a sketch."""
     stats = (
@@ -116,7 +120,7 @@ def approx_stop_popularity(s: DataFrame, st: DataFrame, t: DataFrame) -> DataFra
         .groupBy("stop_id")
         .agg(
             F.count(F.lit(1)).alias("visits"),
-            F.approx_count_distinct("route_id", SKETCH_RSD).alias("routes"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("route_id", ROUTE_SKETCH_BITS)).alias("routes"),
         )
         .join(stop_times_span_text(st), "stop_id", "left")
     )

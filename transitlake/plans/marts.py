@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from transitlake.functions.labels import direction_label, route_type_label
 from transitlake.functions.numbers import average_per
 from transitlake.operators.joins import null_safe_join
-from transitlake.operators.layout import spread
 
 FCT_TRIP_STOPS = (
     "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time",
@@ -44,9 +43,7 @@ def fct_trip_stops(
     to their routes first, at trip level (``st ⟕ (t ⟕ r)`` equals
     ``(st ⟕ t) ⟕ r`` because the route condition rejects NULL trips), so the
     stop times meet one trip-level table and are shuffled by trip_id at most
-    once, then by stop_id for the stops. The output is as large as the stop
-    times, so a stop-times input with fewer partitions than cores is spread
-    first, letting every core write its share.
+    once, then by stop_id for the stops.
     """
     k = list(keys)
     trips = t.select(*k, "trip_id", "route_id", "trip_headsign", "direction_id").join(
@@ -54,7 +51,7 @@ def fct_trip_stops(
     )
     stops = s.select(*k, "stop_id", "stop_name", "stop_lat", "stop_lon")
     return (
-        spread(st.select(*k, "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"))
+        st.select(*k, "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time")
         .join(trips, [*k, "trip_id"], "left")
         .join(stops, [*k, "stop_id"], "left")
         .select(*k, *FCT_TRIP_STOPS)

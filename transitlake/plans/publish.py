@@ -5,8 +5,8 @@ A stored table is a series of immutable versions below
 then creates a small marker ``<root>/<name>/_versions/<version>`` holding the
 row count; readers take the newest marker. So a failed or stopped write is
 never visible, a reader never sees half a table, and a rebuild replaces rather
-than appends. Versions are kept (they are the table's history); removing old
-ones is left to the operator's retention policy.
+than appends. Versions are kept (they are the table's history) until
+``remove_old_versions`` is called.
 
 Markers are written and listed through the Hadoop file system of the path, so
 publishing works the same on local disks, HDFS and object stores, and costs
@@ -16,9 +16,11 @@ temporary view of the same name, so SQL can refer to it.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,11 @@ from pyspark.sql import types as T
 from transitlake.session import new_run_id, shared_dir
 
 
+def folder_id(folder: str) -> str:
+    """A short name for an input folder, the same in every session."""
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+
+
 class Warehouse:
     """Stored tables below one root folder (a shared, cluster-wide path)."""
 
@@ -39,6 +46,11 @@ class Warehouse:
         """The warehouse below the session's shared folder."""
         return cls(spark, f"{shared_dir(spark)}/transitlake/warehouse")
 
+    @classmethod
+    def for_folder(cls, spark: SparkSession, folder: str, area: str) -> "Warehouse":
+        """The warehouse of one input folder and one area of work, so that neither shares table names with others."""
+        return cls(spark, f"{cls.default(spark).root}/{area}/{folder_id(folder)}")
+
     # -- file-system helpers --------------------------------------------------
 
     def _fs_path(self, path: str):
@@ -93,6 +105,52 @@ class Warehouse:
         stored.createOrReplaceTempView(name)
         return stored
 
+    def replace_partitions(self, df: DataFrame, name: str, partition: str, values: Sequence[str]) -> DataFrame:
+        """Replace the rows of table ``name`` whose ``partition`` is one of ``values`` by those of ``df``.
+
+        Only the new rows are written. The other partitions stay in the files
+        of earlier versions, to which the new version's marker refers.
+        """
+        version = new_run_id()
+        path = f"{self.root}/{name}/{version}"
+        seen = Observation(f"rows_{name}_{version}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(partition).parquet(path)
+        sources = [{"path": path, "values": sorted(values)}]
+        for source in self._sources(name):
+            if others := sorted(set(source["values"]) - set(values)):
+                sources.append({"path": source["path"], "values": others})
+        self._write_marker(
+            f"{self.root}/{name}/_versions/{version}",
+            {"path": path, "rows": int(seen.get.get("rows", 0)), "columns": df.schema.json(),
+             "partition": partition, "sources": sources},
+        )
+        stored = self.read_table(name, df.schema)
+        stored.createOrReplaceTempView(name)
+        return stored
+
+    def _sources(self, name: str) -> list[dict]:
+        """Where the partitions of the current version of ``name`` are stored."""
+        versions = self._markers(name)
+        return self._read_marker(name, versions[-1]).get("sources", []) if versions else []
+
+    def remove_old_versions(self, name: str, keep: int = 2) -> list[str]:
+        """Delete versions of ``name`` before the newest ``keep``, except files these still refer to.
+
+        Only versions this warehouse published are touched; returns their names.
+        """
+        versions = self._markers(name)
+        recent = [self._read_marker(name, v) for v in versions[-keep:]] if keep > 0 else []
+        used = {s["path"] for marker in recent for s in marker.get("sources", [])} | {m["path"] for m in recent}
+        removed = []
+        for version in versions[: len(versions) - len(recent)]:
+            path = f"{self.root}/{name}/{version}"
+            if path not in used:
+                for own in (f"{self.root}/{name}/_versions/{version}", path):
+                    fs, p = self._fs_path(own)
+                    fs.delete(p, True)
+                removed.append(version)
+        return removed
+
     def current(self, name: str) -> tuple[str, int] | None:
         """(path, rows) of the newest published version of ``name``, or None."""
         versions = self._markers(name)
@@ -109,7 +167,11 @@ class Warehouse:
         marker = self._read_marker(name, versions[-1])
         if schema is None:
             schema = T.StructType.fromJson(json.loads(marker["columns"]))
-        return self._read_path(marker["path"], schema)
+        if "sources" not in marker:
+            return self._read_path(marker["path"], schema)
+        parts = [self._read_path(s["path"], schema).where(F.col(marker["partition"]).isin(s["values"]))
+                 for s in marker["sources"]]
+        return reduce(DataFrame.unionByName, parts)
 
     def _read_path(self, path: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

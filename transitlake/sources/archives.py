@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,13 +29,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from transitlake.operators.layout import spread
 from transitlake.schemas import MAX_WANTED, MEMBER_TABLES, TABLE_MEMBERS, WANTED_COLUMNS
 
 EXPECTED_MEMBERS = tuple(TABLE_MEMBERS.values())
 BATCH_ROWS = 20_000
 
-csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
+# What reading a damaged, encrypted or unusually compressed member, or endless quotes, may raise.
+DAMAGE = (zlib.error, zipfile.BadZipFile, lzma.LZMAError, NotImplementedError, RuntimeError, EOFError, OSError, csv.Error)
+# The record number of the row that marks a member which cannot be read to its end.
+UNREADABLE = -1
 
 # The decoders below run in executor Python workers. Shipping them by value
 # means executors need only PySpark and pandas, not this package installed.
@@ -98,6 +102,8 @@ def csv_rows(raw: io.BufferedIOBase) -> Iterator[list[str]]:
     UTF-8 with an optional byte-order mark; LF or CRLF line ends; quoted fields
     may hold commas, line breaks and doubled quotes. Blank lines are skipped.
     """
+    # Set here, since it holds for the worker process that reads.
+    csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
     text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
     for row in csv.reader(text):
         if row:
@@ -166,7 +172,10 @@ def _member_bytes_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
             names = set(zf.namelist())
             for member in EXPECTED_MEMBERS:
                 if member in names:
-                    data = zf.read(member)
+                    try:
+                        data = zf.read(member)
+                    except DAMAGE:
+                        continue
                     out.add(int(archive_id), member, data, len(data))
                     yield out.flush()
     if out.n:
@@ -279,18 +288,25 @@ def _arrow_record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                     continue
                 wanted = WANTED_COLUMNS[MEMBER_TABLES[member]]
                 yield _batch_of(archive_id, member, True, 0, None, 1)
-                done = 0
                 try:
-                    for chunk in _arrow_record_stream(zf, member, wanted):
-                        columns = [chunk.column(name).cast(pa.string()) for name in wanted]
-                        yield _batch_of(archive_id, member, True, done + 1, columns, chunk.num_rows)
-                        done += chunk.num_rows
-                except ARROW_ERRORS:
-                    # Arrow stops at the first record it cannot read; the csv
-                    # module reads the rest with the same rules.
-                    for part in _fallback_records(zf, member, wanted, skip=done):
-                        yield _batch_of(archive_id, member, True, part.column("record_no")[0].as_py(),
-                                        [part.column(c) for c in VALUE_COLUMNS[: len(wanted)]], part.num_rows)
+                    yield from _readable_records(zf, archive_id, member, wanted)
+                except DAMAGE:
+                    # Fails this member's load; other members and archives go on.
+                    yield _batch_of(archive_id, member, True, UNREADABLE, None, 1)
+
+
+def _readable_records(zf: zipfile.ZipFile, archive_id: int, member: str, wanted: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """All records of a member, by Arrow as far as it can read them and by the csv module from there."""
+    done = 0
+    try:
+        for chunk in _arrow_record_stream(zf, member, wanted):
+            columns = [chunk.column(name).cast(pa.string()) for name in wanted]
+            yield _batch_of(archive_id, member, True, done + 1, columns, chunk.num_rows)
+            done += chunk.num_rows
+    except ARROW_ERRORS:
+        for part in _fallback_records(zf, member, wanted, skip=done):
+            yield _batch_of(archive_id, member, True, part.column("record_no")[0].as_py(),
+                            [part.column(c) for c in VALUE_COLUMNS[: len(wanted)]], part.num_rows)
 
 
 FIELDS_ARROW_SCHEMA = pa.schema(
@@ -390,12 +406,12 @@ def _arrow_field_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                             yield _fields_batch(archive_id, member, numbers, [name] * n, chunk.column(i))
                         done += n
                 except ARROW_ERRORS:
-                    yield from _fallback_field_batches(archive_id, zf, member, skip=done)
-
-
-def _spread(archives: DataFrame) -> DataFrame:
-    """Give small inputs at least one partition per core; large inputs keep their split."""
-    return spread(archives)
+                    try:
+                        yield from _fallback_field_batches(archive_id, zf, member, skip=done)
+                    except DAMAGE:
+                        continue
+                except DAMAGE:
+                    continue
 
 
 def manifest(archives: DataFrame) -> DataFrame:
@@ -404,21 +420,21 @@ def manifest(archives: DataFrame) -> DataFrame:
     An unreadable archive gives one row with member NULL; entry names are kept
     exactly, folder prefix included.
     """
-    return _spread(archives.select("archive_id", "content")).mapInPandas(
+    return archives.select("archive_id", "content").mapInPandas(
         _manifest_batches, MANIFEST_SCHEMA
     )
 
 
 def member_bytes(archives: DataFrame) -> DataFrame:
     """Uncompressed bytes of each expected member present at an archive's root."""
-    return _spread(archives.select("archive_id", "content")).mapInPandas(
+    return archives.select("archive_id", "content").mapInPandas(
         _member_bytes_batches, MEMBER_BYTES_SCHEMA
     )
 
 
 def member_fields(archives: DataFrame) -> DataFrame:
     """Every field of every data record of the expected members, as text."""
-    return _spread(archives.select("archive_id", "content")).mapInArrow(
+    return archives.select("archive_id", "content").mapInArrow(
         _arrow_field_batches, FIELDS_SCHEMA
     )
 
@@ -430,6 +446,6 @@ def member_records(archives: DataFrame) -> DataFrame:
     a member Arrow cannot read (ragged rows, invalid UTF-8) goes through the
     Python csv module with the same rules.
     """
-    return _spread(archives.select("archive_id", "content")).mapInArrow(
+    return archives.select("archive_id", "content").mapInArrow(
         _arrow_record_batches, RECORDS_SCHEMA
     )
