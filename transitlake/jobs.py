@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from transitlake.functions import labels, numbers
 from transitlake.functions.nulls import null_if_token
 from transitlake.operators import aggregates, joins, ordering, staging
-from transitlake.plans import checks, integrity, marts
+from transitlake.plans import checks, integrity, marts, timetable
 from transitlake.plans import ingest as loader
 from transitlake.plans import refresh
-from transitlake.plans.publish import Warehouse, folder_id, publish_view
+from transitlake.plans.publish import Warehouse, folder_id, publish_tables, publish_view
 from transitlake.schemas import MEMBER_TABLES, RAW_TABLES, TABLE_MEMBERS, WANTED_COLUMNS
 from transitlake.session import run_dir, shared_dir
 from transitlake.sources import archives as zips
@@ -257,6 +257,38 @@ def approx_network_size(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.approx_network_size(_st(spark, folder), _t(spark, folder))
 
 
+# -- the timetable itself -------------------------------------------------------------------
+
+def validate_timetable(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose timetable contradicts itself; their calls and those of sound trips are stored apart."""
+    warehouse = Warehouse.for_folder(spark, folder, "network")
+    checked = warehouse.publish_table(timetable.checked_calls(timetable.timetable_calls(_st(spark, folder))), "checked_calls")
+    faults = warehouse.publish_table(timetable.broken_rules(checked), "timetable_faults")
+    calls = checked.drop(*timetable.RULES)
+    broken = faults.select("trip_id").distinct()
+    publish_tables(warehouse, {
+        "sound_timetable": calls.join(broken, "trip_id", "left_anti"),
+        "faulty_timetable": calls.join(broken, "trip_id", "left_semi"),
+    })
+    return faults
+
+
+def fill_stop_times(spark: SparkSession, folder: str) -> DataFrame:
+    return timetable.fill_stop_times(_st(spark, folder))
+
+
+def service_headways(spark: SparkSession, folder: str) -> DataFrame:
+    return timetable.service_headways(_t(spark, folder), _st(spark, folder))
+
+
+def peak_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    return timetable.peak_vehicles(_t(spark, folder), _st(spark, folder))
+
+
+def earliest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return timetable.earliest_arrivals(_t(spark, folder), _st(spark, folder))
+
+
 # -- quality checks -----------------------------------------------------------------------
 
 def test_not_null(spark: SparkSession, folder: str) -> DataFrame:
