@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+import network
 from transitlake.schemas import raw_schema
 from transitlake.sources.tables import RawTables
 
@@ -25,10 +26,6 @@ def raw_tables(spark, routes=(), stops=(), trips=(), stop_times=()) -> RawTables
     )
 
 
-def clean_tables(spark) -> RawTables:
-    """The small clean feed as raw tables."""
-    routes = [(f"R{k}", "TTC", str(k), f"Route {k} Long Name", "3") for k in range(1, 11)]
-    stops = [(f"S{k}", f"Stop {k}", 43.6 + 0.01 * (k - 1), -79.4 - 0.01 * (k - 1)) for k in range(1, 51)]
-    trips = [(f"R{(k - 1) % 10 + 1}", "WD", f"T{k}", f"Headsign {k}", str((k - 1) % 2)) for k in range(1, 101)]
-    stop_times = [(f"T{t}", f"{6 + k}:00:00", f"{6 + k}:01:00", f"S{k}", k) for t in range(1, 101) for k in range(1, 11)]
-    return raw_tables(spark, routes, stops, trips, stop_times)
+def network_tables(spark) -> RawTables:
+    """The small network as raw tables."""
+    return raw_tables(spark, network.ROUTES, network.STOPS, network.TRIPS, network.STOP_TIMES)

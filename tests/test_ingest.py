@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from feeds import archives_df, clean_feed, csv_text, zip_bytes
+from feeds import archives_df, csv_text, network_feed, zip_bytes
 from transitlake.plans.ingest import ingest, load_report, stage_records
 from transitlake.plans.publish import Warehouse
 from transitlake.sources import archives as zips
@@ -18,17 +18,17 @@ def run_ingest(spark, scratch, deliveries):
     return result, report
 
 
-def test_clean_feed_loads_every_table(spark, scratch):
-    result, report = run_ingest(spark, scratch, [(1, "city", zip_bytes(clean_feed()))])
+def test_network_loads_every_table(spark, scratch):
+    result, report = run_ingest(spark, scratch, [(1, "city", zip_bytes(network_feed()))])
     assert report == {
-        (1, "routes"): ("loaded", 10),
-        (1, "stops"): ("loaded", 50),
-        (1, "trips"): ("loaded", 100),
-        (1, "stop_times"): ("loaded", 1000),
+        (1, "routes"): ("loaded", 4),
+        (1, "stops"): ("loaded", 5),
+        (1, "trips"): ("loaded", 5),
+        (1, "stop_times"): ("loaded", 12),
     }
     stops = result.raw_table("stops")
-    assert stops.count() == 50
-    assert stops.where("stop_id = 'S2'").first().stop_lat == 43.61
+    assert stops.count() == 5
+    assert stops.where("stop_id = 'mill'").first().stop_lat == 43.65
     assert result.raw_table("stop_times").select(F.count_distinct("loaded_at")).first()[0] == 1
     assert result.raw_table("stop_times").schema["stop_sequence"].dataType.typeName() == "integer"
 
@@ -88,12 +88,12 @@ def test_empty_records_are_dropped(spark, scratch):
     ],
 )
 def test_bad_number_fails_member_and_keeps_old_rows(spark, scratch, member, bad):
-    good = clean_feed()
+    good = network_feed()
     broken = {member: bad}
     result, report = run_ingest(spark, scratch, [(1, "city", zip_bytes(good)), (2, "city", zip_bytes(broken))])
     table = member[:-4]
     assert report[(2, table)] == ("failed", None)
-    assert result.raw_table(table).count() == (50 if table == "stops" else 1000)
+    assert result.raw_table(table).count() == (5 if table == "stops" else 12)
     snap = {r.table_name: r.archive_id for r in result.snapshot.collect()}
     assert snap[table] == 1
 
@@ -109,7 +109,7 @@ def test_valid_number_forms(spark, scratch):
 
 
 def test_missing_subfolder_header_only_and_invalid(spark, scratch):
-    good = clean_feed()
+    good = network_feed()
     later = {"gtfs/routes.txt": good["routes.txt"], "stops.txt": "stop_id,stop_name,stop_lat,stop_lon\n"}
     deliveries = [
         (1, "city", zip_bytes(good)),
@@ -124,33 +124,33 @@ def test_missing_subfolder_header_only_and_invalid(spark, scratch):
     assert report[(2, "trips")] == ("missing", None)
     for archive in (3, 4, 5):
         assert {report[(archive, t)] for t in ("routes", "stops", "trips", "stop_times")} == {("invalid", None)}
-    assert result.raw_table("routes").count() == 10
+    assert result.raw_table("routes").count() == 4
     assert result.raw_table("stops").count() == 0
-    assert result.raw_table("trips").count() == 100
+    assert result.raw_table("trips").count() == 5
 
 
 def test_late_delivery_and_redelivery_order(spark, scratch):
     # Archive 2 arrives after archive 3 although it is older; received order decides.
-    first = clean_feed()
+    first = network_feed()
     small = {"routes.txt": "route_id,route_short_name\nX1,1\n"}
     deliveries = [(1, "city", zip_bytes(first), 0), (3, "city", zip_bytes(small), 10),
                   (2, "city", zip_bytes(first), 20), (4, "town", zip_bytes(small), 5),
                   (5, "town", zip_bytes(small), 5)]
     result, report = run_ingest(spark, scratch, deliveries)
     snap = {(r.feed_name, r.table_name): (r.archive_id, r.rows) for r in result.snapshot.collect()}
-    assert snap[("city", "routes")] == (2, 10)
+    assert snap[("city", "routes")] == (2, 4)
     assert snap[("town", "routes")] == (5, 1)  # same arrival: larger archive_id is applied last
     routes = result.raw_table("routes")
     assert routes.where("feed_name = 'town'").count() == 1
-    assert routes.where("feed_name = 'city'").count() == 10
+    assert routes.where("feed_name = 'city'").count() == 4
 
 
 def test_rerun_replaces_rather_than_appends(spark, scratch):
-    archives = archives_df(spark, [(1, "city", zip_bytes(clean_feed()))])
+    archives = archives_df(spark, [(1, "city", zip_bytes(network_feed()))])
     warehouse = Warehouse(spark, f"{scratch}/wh")
     ingest(spark, archives, warehouse, f"{scratch}/staged1")
     again = ingest(spark, archives, warehouse, f"{scratch}/staged2")
-    assert again.raw_table("stop_times").count() == 1000
+    assert again.raw_table("stop_times").count() == 12
 
 
 def test_fields_keep_text_exactly(spark):
@@ -169,7 +169,7 @@ def test_manifest_lists_entries_exactly(spark):
 
 
 def test_report_matches_staged_counts(spark, scratch):
-    archives = archives_df(spark, [(1, "city", zip_bytes(clean_feed()))])
+    archives = archives_df(spark, [(1, "city", zip_bytes(network_feed()))])
     staged = stage_records(archives, f"{scratch}/staged")
     report = load_report(archives.select("archive_id", "feed_name", "received_at"), staged)
     assert report.where("status = 'loaded'").count() == 4
@@ -189,7 +189,7 @@ def test_load_history_marks_the_current_load(spark, scratch):
     from transitlake.plans.ingest import load_history
 
     small = {"routes.txt": "route_id\nX\n"}
-    result, _ = run_ingest(spark, scratch, [(1, "city", zip_bytes(clean_feed()), 0),
+    result, _ = run_ingest(spark, scratch, [(1, "city", zip_bytes(network_feed()), 0),
                                             (2, "city", zip_bytes(small), 5), (3, "city", b"", 9)])
     history = {(r.archive_id, r.table_name): (r.status, r.is_current)
                for r in load_history(result.report, result.snapshot).collect()}

@@ -1,10 +1,10 @@
-"""The marts on the small clean feed and on hand-made edge cases."""
+"""The marts on the small network and on hand-made edge cases."""
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from tables import clean_tables, raw_tables
+from tables import network_tables, raw_tables
 from transitlake.operators import staging
 from transitlake.plans import checks, marts
 from transitlake.plans.refresh import build_marts
@@ -21,37 +21,35 @@ def models_of(raw):
     return views, build_marts(views)
 
 
-def test_clean_feed_marts(spark):
-    views, m = models_of(clean_tables(spark))
-    assert [views[v].count() for v in views] == [10, 50, 100, 1000]
+def test_network_marts(spark):
+    views, m = models_of(network_tables(spark))
+    assert [views[v].count() for v in views] == [4, 5, 5, 12]
     trip_stops = m["fct_trip_stops"].collect()
-    assert len(trip_stops) == 1000 and all(None not in tuple(r) for r in trip_stops)
-    assert {(r.total_stops, r.total_trips) for r in m["fct_stops_per_route"].collect()} == {(10, 10)}
-    assert m["fct_stops_per_route"].count() == 10
-    busiest = m["fct_busiest_routes"].collect()
-    assert len(busiest) == 10
-    assert {(r.total_trips, r.unique_stops, r.total_stop_events, r.avg_stops_per_trip) for r in busiest} == {
-        (10, 10, 100, Decimal("10.00"))}
-    popularity = {r.stop_id: r for r in m["fct_stop_popularity"].collect()}
-    assert len(popularity) == 50
-    for k in range(1, 51):
-        row = popularity[f"S{k}"]
-        if k <= 10:
-            assert (row.total_visits, row.routes_serving_stop, row.earliest_arrival, row.latest_departure) == (
-                100, 10, f"{6 + k}:00:00", f"{6 + k}:01:00")
-        else:
-            assert (row.total_visits, row.routes_serving_stop, row.earliest_arrival, row.latest_departure) == (
-                0, 0, None, None)
-    direction = m["fct_direction_analysis"].collect()
-    assert len(direction) == 100
-    assert {(r.total_trips, r.unique_stops) for r in direction} == {(1, 10)}
-    labels = [r.direction_label for r in direction]
-    assert labels.count("Outbound") == 50 and labels.count("Inbound") == 50
-    assert [tuple(r) for r in m["fct_route_type_summary"].collect()] == [("Bus", 10, 10)]
-
-
-def test_clean_feed_checks(spark):
-    views, m = models_of(clean_tables(spark))
+    assert len(trip_stops) == 12 and all(None not in tuple(r) for r in trip_stops)
+    assert {(r.route_short_name, r.total_stops, r.total_trips) for r in m["fct_stops_per_route"].collect()} == {
+        ("1", 2, 2), ("2", 2, 1), ("N1", 3, 1), ("F", 2, 1)}
+    busiest = {r.route_short_name: (r.total_trips, r.unique_stops, r.total_stop_events, r.avg_stops_per_trip)
+               for r in m["fct_busiest_routes"].collect()}
+    assert busiest == {"1": (2, 2, 4, Decimal("2.00")), "2": (1, 2, 2, Decimal("2.00")),
+                       "N1": (1, 3, 4, Decimal("4.00")), "F": (1, 2, 2, Decimal("2.00"))}
+    popularity = {r.stop_id: (r.total_visits, r.routes_serving_stop, r.earliest_arrival, r.latest_departure)
+                  for r in m["fct_stop_popularity"].collect()}
+    assert popularity == {
+        "quay": (5, 3, "23:50:00", "9:05:00"),
+        "mill": (4, 3, "24:10:00", "9:50:00"),
+        "castle": (2, 2, "10:05:00", "24:30:00"),
+        "island": (1, 1, "9:30:00", "9:30:00"),
+        "depot": (0, 0, None, None),
+    }
+    direction = {(r.route_short_name, r.direction_label, r.trip_headsign, r.total_trips, r.unique_stops)
+                 for r in m["fct_direction_analysis"].collect()}
+    assert direction == {("1", "Outbound", "Mill", 1, 2), ("1", "Inbound", "Quay", 1, 2), ("2", "Outbound", "Castle", 1, 2),
+                         ("N1", "Outbound", "Ring", 1, 3), ("F", "Outbound", "Island", 1, 2)}
+    assert sorted(tuple(r)[1:] for r in m["fct_route_type_summary"].collect()) == [(1, 1), (1, 1), (2, 2)]
+
+
+def test_network_checks(spark):
+    views, m = models_of(network_tables(spark))
     tests = checks.run_model_tests({**views, **m}).collect()
     assert len(tests) == 21 and all(t.status == "pass" for t in tests)
     relations = {"routes": views["stg_routes"], "stops": views["stg_stops"], "trips": views["stg_trips"],

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from feeds import archives_df, clean_feed, zip_bytes
+from feeds import archives_df, network_feed, zip_bytes
 from conftest import table_folder
 from transitlake.plans.ingest import ingest
 from transitlake.plans.publish import Warehouse
@@ -45,7 +45,7 @@ def test_stream_equals_batch(spark, scratch, parts):
 
 
 def test_stream_restart_reports_each_archive_once(spark, scratch):
-    first = archives_df(spark, [(1, "city", zip_bytes(clean_feed()), 0)])
+    first = archives_df(spark, [(1, "city", zip_bytes(network_feed()), 0)])
     second = archives_df(spark, [(2, "city", zip_bytes({"routes.txt": "route_id\nX\n"}), 5),
                                  (3, "town", b"broken", 6)])
     first.write.parquet(f"{scratch}/inbox/a")
@@ -57,7 +57,7 @@ def test_stream_restart_reports_each_archive_once(spark, scratch):
     counts = report.groupBy("archive_id").count().collect()
     assert sorted((r.archive_id, r["count"]) for r in counts) == [(1, 4), (2, 4), (3, 4)]
     assert restarted.raw_table("routes").where("feed_name = 'city'").count() == 1
-    assert restarted.raw_table("stops").where("feed_name = 'city'").count() == 50
+    assert restarted.raw_table("stops").where("feed_name = 'city'").count() == 5
 
 
 def test_failed_publish_keeps_previous_version(spark, scratch):

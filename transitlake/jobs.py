@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from transitlake.functions import labels, numbers
 from transitlake.functions.nulls import null_if_token
 from transitlake.operators import aggregates, joins, ordering, staging
-from transitlake.plans import checks, integrity, marts, timetable
+from transitlake.plans import checks, deliveries, integrity, marts, timetable
 from transitlake.plans import ingest as loader
 from transitlake.plans import refresh
 from transitlake.plans.publish import Warehouse, folder_id, publish_tables, publish_view
 from transitlake.schemas import MEMBER_TABLES, RAW_TABLES, TABLE_MEMBERS, WANTED_COLUMNS
-from transitlake.session import run_dir, shared_dir
+from transitlake.session import remove_own_folder, run_dir, shared_dir
 from transitlake.sources import archives as zips
 from transitlake.sources import jdbc
 from transitlake.sources.tables import read_archives, read_raw, read_raw_tables, table_path
@@ -503,6 +503,24 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
         "feed_name", "archive_id", "stop_id", "stop_name", "stop_lat", "stop_lon")
 
 
+def feed_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes, stops, trips and trip timetables that each load added, removed, changed or left alone."""
+    archives = read_archives(spark, folder)
+    staging_path = run_dir(spark, "staging")
+    staged = loader.stage_records(archives, staging_path)
+    report = loader.load_report(archives.select("archive_id", "feed_name", "received_at"), staged)
+    changes = deliveries.feed_changes(report.checkpoint(), staged)
+    stored = Warehouse.for_folder(spark, folder, "feeds").publish_table(changes, "feed_changes")
+    remove_own_folder(spark, staging_path)
+    return stored
+
+
+def trips_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that run on each date in every feed, by the latest service calendar it delivered."""
+    services = deliveries.service_dates(read_archives(spark, folder))
+    return deliveries.trips_per_day(_ingest(spark, folder).raw_table("trips"), services)
+
+
 def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Take in deliveries not yet seen in this folder; a later call goes on where the last one stopped."""
     stream = FeedStream(spark, f"{shared_dir(spark)}/transitlake/feed_stream/{folder_id(folder)}")

@@ -20,6 +20,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -379,7 +380,7 @@ def _fallback_field_batches(
         yield _fields_batch(archive_id, member, record_no, fields, values)
 
 
-def _arrow_field_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _arrow_field_batches(batches: Iterator[pa.RecordBatch], members: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("archive_id").to_pylist()
         contents = batch.column("content")
@@ -388,7 +389,7 @@ def _arrow_field_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             if zf is None:
                 continue
             names = set(zf.namelist())
-            for member in EXPECTED_MEMBERS:
+            for member in members:
                 if member not in names:
                     continue
                 header: list[str] | None = None
@@ -432,10 +433,10 @@ def member_bytes(archives: DataFrame) -> DataFrame:
     )
 
 
-def member_fields(archives: DataFrame) -> DataFrame:
-    """Every field of every data record of the expected members, as text."""
+def member_fields(archives: DataFrame, members: tuple[str, ...] = EXPECTED_MEMBERS) -> DataFrame:
+    """Every field of every data record of ``members`` (by default the timetable's), as text."""
     return archives.select("archive_id", "content").mapInArrow(
-        _arrow_field_batches, FIELDS_SCHEMA
+        partial(_arrow_field_batches, members=members), FIELDS_SCHEMA
     )
 
 
