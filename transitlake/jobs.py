@@ -8,6 +8,8 @@ below the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from transitlake.functions.nulls import null_if_token
 from transitlake.operators import aggregates, joins, ordering, staging
 from transitlake.plans import checks, deliveries, integrity, marts, timetable
 from transitlake.plans import ingest as loader
-from transitlake.plans import refresh
+from transitlake.plans import refresh, weekly
 from transitlake.plans.publish import Warehouse, folder_id, publish_tables, publish_view
 from transitlake.schemas import MEMBER_TABLES, RAW_TABLES, TABLE_MEMBERS, WANTED_COLUMNS
 from transitlake.session import remove_own_folder, run_dir, shared_dir
@@ -428,6 +430,14 @@ def _staged(spark, folder) -> DataFrame:
     return loader.clean_records(zips.member_records(read_archives(spark, folder)))
 
 
+def _decoded_once(spark, folder, build) -> DataFrame:
+    """``build(archives, records)`` over cleaned records that are decoded and staged once, for results that read them repeatedly."""
+    archives, path = read_archives(spark, folder), run_dir(spark, "staging")
+    result = build(archives.select("archive_id", "feed_name", "received_at"), loader.stage_records(archives, path)).checkpoint()
+    remove_own_folder(spark, path)
+    return result
+
+
 def drop_empty_rows(spark: SparkSession, folder: str) -> DataFrame:
     stats = loader.member_stats(_staged(spark, folder))
     member_of = F.create_map(*[x for t, m in TABLE_MEMBERS.items() for x in (F.lit(t), F.lit(m))])
@@ -436,43 +446,39 @@ def drop_empty_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
-    staged = _staged(spark, folder)
-    failed = staged.where((F.col("table_name") == "stops") & F.col("bad")).select("archive_id").distinct()
-    rows = loader.typed_rows(staged, "stops")
-    return rows.join(failed, "archive_id", "left_anti").select(
-        "archive_id", "stop_id", "stop_name", "stop_lat", "stop_lon")
-
+    def stops(_, staged):
+        failed = staged.where((F.col("table_name") == "stops") & F.col("bad")).select("archive_id").distinct()
+        return loader.typed_rows(staged, "stops").join(failed, "archive_id", "left_anti").select(
+            "archive_id", "stop_id", "stop_name", "stop_lat", "stop_lon")
 
-def _report(spark, folder) -> tuple[DataFrame, DataFrame]:
-    archives = read_archives(spark, folder)
-    staged = _staged(spark, folder)
-    return loader.load_report(archives.select("archive_id", "feed_name", "received_at"), staged), staged
+    return _decoded_once(spark, folder, stops)
 
 
-def load_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    report, _ = _report(spark, folder)
+def _loaded(report: DataFrame) -> DataFrame:
     return report.where(F.col("status") == loader.STATUS_LOADED).select(
         "archive_id", "table_name", F.col("rows_loaded").alias("rows"))
 
 
+def load_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    return _loaded(_decoded_once(spark, folder, loader.load_report))
+
+
 def stamp_loaded_at(spark: SparkSession, folder: str) -> DataFrame:
-    report, staged = _report(spark, folder)
-    loads = report.where(F.col("status") == loader.STATUS_LOADED).select(
-        "archive_id", "table_name", F.col("rows_loaded").alias("rows"))
-    stamped = None
-    for table in RAW_TABLES:
-        part = loader.member_loads(staged, report, table).select(
-            "archive_id", F.lit(table).alias("table_name"), "loaded_at")
-        stamped = part if stamped is None else stamped.unionByName(part)
-    stamps = stamped.groupBy("archive_id", "table_name").agg(
-        F.count_distinct("loaded_at").alias("distinct_stamps"),
-        F.max("loaded_at").alias("loaded_at"),
-    )
-    return loads.join(stamps, ["archive_id", "table_name"], "left").select(
-        "archive_id", "table_name", "rows",
-        F.coalesce(F.col("distinct_stamps"), F.lit(0)).cast("bigint").alias("distinct_stamps"),
-        "loaded_at",
-    )
+    """Store the rows of every load, replaced ones too, and report the load times that the stored rows carry."""
+    warehouse = Warehouse.for_folder(spark, folder, "loads")
+
+    def stamps(archives, staged):
+        report = loader.load_report(archives, staged).checkpoint()
+        stored = publish_tables(warehouse, {f"loaded_{t}": loader.member_loads(staged, report, t) for t in RAW_TABLES})
+        written = reduce(DataFrame.unionByName, [
+            stored[f"loaded_{t}"].select("archive_id", F.lit(t).alias("table_name"), "loaded_at") for t in RAW_TABLES])
+        found = written.groupBy("archive_id", "table_name", "loaded_at").agg(F.count(F.lit(1)).alias("n")).groupBy(
+            "archive_id", "table_name").agg(F.count("loaded_at").alias("distinct_stamps"), F.max("loaded_at").alias("loaded_at"))
+        return _loaded(report).join(found, ["archive_id", "table_name"], "left").select(
+            "archive_id", "table_name", "rows",
+            F.coalesce(F.col("distinct_stamps"), F.lit(0)).cast("bigint").alias("distinct_stamps"), "loaded_at")
+
+    return _decoded_once(spark, folder, stamps)
 
 
 def _ingest(spark: SparkSession, folder: str) -> loader.IngestResult:
@@ -503,16 +509,16 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
         "feed_name", "archive_id", "stop_id", "stop_name", "stop_lat", "stop_lon")
 
 
+def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """What each weekly run left in every feed's tables, after applying deliveries not applied before."""
+    return weekly.weekly_refresh(
+        spark, read_archives(spark, folder), Warehouse.for_folder(spark, folder, "weekly"), run_dir(spark, "staging"))
+
+
 def feed_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Routes, stops, trips and trip timetables that each load added, removed, changed or left alone."""
-    archives = read_archives(spark, folder)
-    staging_path = run_dir(spark, "staging")
-    staged = loader.stage_records(archives, staging_path)
-    report = loader.load_report(archives.select("archive_id", "feed_name", "received_at"), staged)
-    changes = deliveries.feed_changes(report.checkpoint(), staged)
-    stored = Warehouse.for_folder(spark, folder, "feeds").publish_table(changes, "feed_changes")
-    remove_own_folder(spark, staging_path)
-    return stored
+    return _decoded_once(
+        spark, folder, lambda archives, staged: deliveries.feed_changes(loader.load_report(archives, staged).checkpoint(), staged))
 
 
 def trips_per_day(spark: SparkSession, folder: str) -> DataFrame:

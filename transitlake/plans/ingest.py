@@ -46,7 +46,7 @@ from transitlake.schemas import (
     WANTED_COLUMNS,
     raw_schema,
 )
-from transitlake.sources.archives import UNREADABLE, VALUE_COLUMNS, member_records
+from transitlake.sources.archives import UNREADABLE, VALUE_COLUMNS, member_records, single_row_scans
 
 STATUS_INVALID = "invalid"
 STATUS_MISSING = "missing"
@@ -122,7 +122,8 @@ def stage_records(archives: DataFrame, path: str) -> DataFrame:
     only its own part.
     """
     staged = clean_records(member_records(archives)).select(*STAGED_COLUMNS)
-    staged.write.mode("errorifexists").partitionBy("table_name").parquet(path)
+    with single_row_scans(archives.sparkSession):
+        staged.write.mode("errorifexists").partitionBy("table_name").parquet(path)
     return archives.sparkSession.read.schema(staged.schema).parquet(path).select(*STAGED_COLUMNS)
 
 

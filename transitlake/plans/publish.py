@@ -5,8 +5,8 @@ A stored table is a series of immutable versions below
 then creates a small marker ``<root>/<name>/_versions/<version>`` holding the
 row count; readers take the newest marker. So a failed or stopped write is
 never visible, a reader never sees half a table, and a rebuild replaces rather
-than appends. Versions are kept (they are the table's history) until
-``remove_old_versions`` is called.
+than appends. Versions are kept (they are the table's history);
+``remove_old_versions`` deletes those that the same run published and replaced.
 
 Markers are written and listed through the Hadoop file system of the path, so
 publishing works the same on local disks, HDFS and object stores, and costs
@@ -40,6 +40,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: set[tuple[str, str]] = set()  # (table, version) published through this object
 
     @classmethod
     def default(cls, spark: SparkSession) -> "Warehouse":
@@ -90,6 +91,7 @@ class Warehouse:
     ) -> DataFrame:
         """Write ``df`` as the next version of table ``name`` and return the stored table."""
         version = new_run_id()
+        self._own.add((name, version))
         path = f"{self.root}/{name}/{version}"
         seen = Observation(f"rows_{name}_{version}")
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
@@ -112,6 +114,7 @@ class Warehouse:
         of earlier versions, to which the new version's marker refers.
         """
         version = new_run_id()
+        self._own.add((name, version))
         path = f"{self.root}/{name}/{version}"
         seen = Observation(f"rows_{name}_{version}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(partition).parquet(path)
@@ -136,7 +139,8 @@ class Warehouse:
     def remove_old_versions(self, name: str, keep: int = 2) -> list[str]:
         """Delete versions of ``name`` before the newest ``keep``, except files these still refer to.
 
-        Only versions this warehouse published are touched; returns their names.
+        Only versions published through this object are touched, never those of
+        other runs; returns their names.
         """
         versions = self._markers(name)
         recent = [self._read_marker(name, v) for v in versions[-keep:]] if keep > 0 else []
@@ -144,7 +148,7 @@ class Warehouse:
         removed = []
         for version in versions[: len(versions) - len(recent)]:
             path = f"{self.root}/{name}/{version}"
-            if path not in used:
+            if (name, version) in self._own and path not in used:
                 for own in (f"{self.root}/{name}/_versions/{version}", path):
                     fs, p = self._fs_path(own)
                     fs.delete(p, True)

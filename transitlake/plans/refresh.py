@@ -26,7 +26,13 @@ from transitlake.plans.publish import Warehouse, publish_tables
 from transitlake.schemas import RAW_TABLES
 from transitlake.sources.tables import RawTables
 
-STAGING_MODELS = ("stg_routes", "stg_stops", "stg_trips", "stg_stop_times")
+# Model -> its raw table and how it is staged.
+STAGING_MODELS: dict[str, tuple[str, Callable]] = {
+    "stg_routes": ("routes", staging.stg_routes),
+    "stg_stops": ("stops", staging.stg_stops),
+    "stg_trips": ("trips", staging.stg_trips),
+    "stg_stop_times": ("stop_times", staging.stg_stop_times),
+}
 MART_MODELS = (
     "fct_trip_stops",
     "fct_stops_per_route",
@@ -36,14 +42,6 @@ MART_MODELS = (
     "fct_route_type_summary",
 )
 
-_STAGE: dict[str, tuple[str, Callable]] = {
-    "stg_routes": ("routes", staging.stg_routes),
-    "stg_stops": ("stops", staging.stg_stops),
-    "stg_trips": ("trips", staging.stg_trips),
-    "stg_stop_times": ("stop_times", staging.stg_stop_times),
-}
-
-
 def build_marts(views: dict[str, DataFrame], keys: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The six marts from the four staging models."""
     r, s, t, st = (views[m] for m in STAGING_MODELS)
@@ -60,7 +58,7 @@ def build_marts(views: dict[str, DataFrame], keys: Sequence[str] = ()) -> dict[s
 def publish_staging(spark: SparkSession, raw: RawTables, keys: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Register the raw tables and the four staging views over them; return the views."""
     views = {}
-    for model, (table, stage) in _STAGE.items():
+    for model, (table, stage) in STAGING_MODELS.items():
         raw.as_dict()[table].createOrReplaceTempView(f"raw_{table}")
         stage(spark.table(f"raw_{table}"), keys).createOrReplaceTempView(model)
         views[model] = spark.table(model)

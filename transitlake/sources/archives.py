@@ -20,6 +20,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -27,13 +28,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.csv as pacsv
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from transitlake.schemas import MAX_WANTED, MEMBER_TABLES, TABLE_MEMBERS, WANTED_COLUMNS
 
 EXPECTED_MEMBERS = tuple(TABLE_MEMBERS.values())
 BATCH_ROWS = 20_000
+SCAN_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 
 # What reading a damaged, encrypted or unusually compressed member, or endless quotes, may raise.
 DAMAGE = (zlib.error, zipfile.BadZipFile, lzma.LZMAError, NotImplementedError, RuntimeError, EOFError, OSError, csv.Error)
@@ -415,6 +417,22 @@ def _arrow_field_batches(batches: Iterator[pa.RecordBatch], members: tuple[str,
                     continue
 
 
+@contextmanager
+def single_row_scans(spark: SparkSession) -> Iterator[None]:
+    """Let Parquet scans that run inside read one row at a time.
+
+    By default a scan puts thousands of rows in one batch, whose binary column
+    cannot pass 2 GiB: a few dozen real archives. The setting belongs to the
+    session, so it holds only while archives are read.
+    """
+    earlier = spark.conf.get(SCAN_ROWS)
+    spark.conf.set(SCAN_ROWS, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(SCAN_ROWS, earlier)
+
+
 def manifest(archives: DataFrame) -> DataFrame:
     """(archive_id, is_valid, member) for every entry of every archive.
 
