@@ -6,6 +6,7 @@ import io
 import zipfile
 from datetime import datetime
 
+from tables import network_tables
 from transitlake import jobs
 from transitlake.plans.ingest import ingest
 from transitlake.plans.publish import Warehouse
@@ -83,3 +84,11 @@ def test_view_shows_a_replaced_table(spark, scratch):
     assert [r.trip_id for r in jobs.materialize_view(spark, scratch).collect()] == ["t1"]
     write("t2")
     assert [r.trip_id for r in spark.table("stg_trips").collect()] == ["t2"]
+
+
+def test_staging_views_show_replaced_tables(spark, scratch):
+    for table, raw in network_tables(spark).as_dict().items():
+        raw.write.parquet(f"{scratch}/raw_{table}.parquet")
+    jobs.refresh_models(spark, scratch)
+    network_tables(spark).routes.limit(1).write.mode("overwrite").parquet(f"{scratch}/raw_routes.parquet")
+    assert spark.table("stg_routes").count() == 1

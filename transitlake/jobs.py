@@ -542,11 +542,13 @@ def jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return jdbc.read_table(spark, "stg_routes").select(*staging.STG_ROUTES)
 
 
+def _stored_source(folder: str, table: str) -> str:
+    """A stored raw table for use in SQL. Naming the path, not its present files, lets later replacements show through."""
+    return f"parquet.`{table_path(folder, f'raw_{table}')}`"
+
+
 def materialize_view(spark: SparkSession, folder: str) -> DataFrame:
-    # Naming the path, not its present files, lets later replacements of the table show through.
-    columns = ", ".join(staging.STG_TRIPS)
-    source = table_path(folder, "raw_trips")
-    return publish_view(spark, "stg_trips", f"SELECT {columns} FROM parquet.`{source}` WHERE trip_id IS NOT NULL")
+    return publish_view(spark, "stg_trips", staging.select_statement("stg_trips", _stored_source(folder, "trips")))
 
 
 def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -554,7 +556,8 @@ def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_models(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.refresh_models(spark, read_raw_tables(spark, folder), Warehouse.for_folder(spark, folder, "network"))
+    sources = {table: _stored_source(folder, table) for table in RAW_TABLES}
+    return refresh.refresh_models(spark, sources, Warehouse.for_folder(spark, folder, "network"))
 
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,22 @@ STG_STOPS = ("stop_id", "stop_name", "stop_lat", "stop_lon", "loaded_at")
 STG_TRIPS = ("trip_id", "route_id", "service_id", "trip_headsign", "direction_id", "loaded_at")
 STG_STOP_TIMES = ("trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time", "loaded_at")
 
+# Model -> its columns and those that no row may lack.
+MODELS = {
+    "stg_routes": (STG_ROUTES, ("route_id",)),
+    "stg_stops": (STG_STOPS, ("stop_id",)),
+    "stg_trips": (STG_TRIPS, ("trip_id",)),
+    "stg_stop_times": (STG_STOP_TIMES, ("trip_id", "stop_id")),
+}
+
+
+def select_statement(model: str, source: str, keys: Sequence[str] = ()) -> str:
+    """A staging model as SQL over ``source``, for views that show later replacements of the source."""
+    columns, required = MODELS[model]
+    doubles = {c: f"CAST({c} AS DOUBLE) AS {c}" for c in ("stop_lat", "stop_lon")}
+    chosen = ", ".join(doubles.get(c, c) for c in (*keys, *columns))
+    return f"SELECT {chosen} FROM {source} WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in required)
+
 
 def stg_routes(routes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Routes with a route_id; agency_id is dropped."""

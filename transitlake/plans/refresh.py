@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from transitlake.operators import staging
 from transitlake.plans import marts
 from transitlake.plans.ingest import ingest
-from transitlake.plans.publish import Warehouse, publish_tables
+from transitlake.plans.publish import Warehouse, publish_tables, publish_view
 from transitlake.schemas import RAW_TABLES
-from transitlake.sources.tables import RawTables
 
 # Model -> its raw table and how it is staged.
 STAGING_MODELS: dict[str, tuple[str, Callable]] = {
@@ -55,14 +54,12 @@ def build_marts(views: dict[str, DataFrame], keys: Sequence[str] = ()) -> dict[s
     }
 
 
-def publish_staging(spark: SparkSession, raw: RawTables, keys: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """Register the raw tables and the four staging views over them; return the views."""
-    views = {}
-    for model, (table, stage) in STAGING_MODELS.items():
-        raw.as_dict()[table].createOrReplaceTempView(f"raw_{table}")
-        stage(spark.table(f"raw_{table}"), keys).createOrReplaceTempView(model)
-        views[model] = spark.table(model)
-    return views
+def publish_staging(spark: SparkSession, sources: dict[str, str], keys: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Create the four staging views over the raw tables that ``sources`` names in SQL; return the views."""
+    return {
+        model: publish_view(spark, model, staging.select_statement(model, sources[table], keys))
+        for model, (table, _) in STAGING_MODELS.items()
+    }
 
 
 def _counts(tables: dict[str, DataFrame], kind: str, keys: Sequence[str]) -> list[DataFrame]:
@@ -75,11 +72,11 @@ def _counts(tables: dict[str, DataFrame], kind: str, keys: Sequence[str]) -> lis
 
 
 def refresh_models(
-    spark: SparkSession, raw: RawTables, warehouse: Warehouse, keys: Sequence[str] = (),
+    spark: SparkSession, sources: dict[str, str], warehouse: Warehouse, keys: Sequence[str] = (),
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish staging views and the six mart tables; return (…keys, model, kind, rows)."""
-    views = publish_staging(spark, raw, keys)
+    views = publish_staging(spark, sources, keys)
     stored = publish_tables(warehouse, build_marts(views, keys), partition_by)
     return reduce(
         DataFrame.unionByName,
@@ -92,9 +89,11 @@ def refresh_all(
 ) -> DataFrame:
     """Ingest all deliveries, then rebuild every feed's models; (feed_name, model, kind, rows)."""
     result = ingest(spark, archives, warehouse, staging_path)
-    raw = RawTables(*(result.raw_table(t) for t in RAW_TABLES))
+    sources = {table: f"raw_{table}" for table in RAW_TABLES}
+    for table, view in sources.items():
+        result.raw_table(table).createOrReplaceTempView(view)
     keys = ("feed_name",)
-    counts = refresh_models(spark, raw, warehouse, keys, partition_by=keys)
+    counts = refresh_models(spark, sources, warehouse, keys, partition_by=keys)
     feeds = archives.select("feed_name").distinct()
     models = feeds.select(
         "feed_name",

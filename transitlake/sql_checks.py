@@ -15,6 +15,18 @@ from pathlib import Path
 PACKAGE = Path(__file__).parent
 
 
+OPENING = "-- after "
+
+
+def _statement(path: Path) -> str:
+    """The text of a file, after that of the ``.part.sql`` file which its first line names, if any."""
+    text = path.read_text()
+    if not text.startswith(OPENING):
+        return text
+    part = text.splitlines()[0].removeprefix(OPENING)
+    return (path.parent / part).read_text() + text
+
+
 def sql_statements() -> dict[str, str]:
-    """Job name -> SQL text, for every ``.sql`` file in the package."""
-    return {p.stem: p.read_text() for p in sorted(PACKAGE.rglob("*.sql"))}
+    """Job name -> SQL text, for every job with a ``.sql`` file in the package."""
+    return {p.stem: _statement(p) for p in sorted(PACKAGE.rglob("*.sql")) if not p.name.endswith(".part.sql")}
