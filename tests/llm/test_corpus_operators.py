@@ -155,6 +155,19 @@ def test_html_and_archives(spark, scratch):
     assert bytes(records[2].payload).decode() == rows[1][2] and records[5].payload_bytes == len(rows[4][2])
 
 
+def test_title_and_lead_outside_the_body_are_kept(spark):
+    page = ("<html><body><div class='links'><a href='/a'>Elsewhere</a></div><article><h1><a href='/'>Title {0}</a></h1>{1}"
+            "<div class='article-body'><p>" + "The mill stood by the quay. " * 20 + "</p></div></article></body></html>")
+    rows = [(i, "http://a.example/", page.format(i, "<p>The lead.</p>" if i else "")) for i in range(4)]
+    # One page of the host has its lead before the article.
+    rows.append((4, "http://a.example/", page.format(4, "").replace("<article>", "<p>The lead.</p><article>")))
+    text = {r.page_id: r.text.split("\n") for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [text[i][:-1] for i in range(4)] == [["Title 0"], *[[f"Title {i}", "The lead."] for i in (1, 2, 3)]]
+    assert "The lead." in text[4] and "Title 4" in text[4]
+    bare = spark.createDataFrame([(1, "http://b.example/", "<h1>Title</h1><div>" + "A long text. " * 9 + "</div>")], "page_id long, url string, html string")
+    assert html_text.extract(bare).first().text.startswith("Title\nA long")
+
+
 def test_damaged_archive_is_refused():
     with pytest.raises(warc.DamagedArchive):
         list(warc.read_frames(b"no archive"))

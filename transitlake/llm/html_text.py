@@ -1,10 +1,11 @@
 """Main text of web pages, found by a vote of the pages of each host.
 
-Every page proposes the container that holds most of its running text, named by
-its path of tags and classes with numbers generalised. The pages of a host vote
-on these paths, and each page's text is then taken from its container on the
-winning path. So a page with a short article is read like its neighbours
-instead of by its own misleading proportions.
+Every page proposes the innermost container that holds all of its running text,
+menus and other asides apart, named by its path of tags and classes with numbers
+generalised. The pages of a host vote on these paths, and each page's text is
+then taken from its container on the winning path. So lists of links around an
+article are read alike on all pages of a host. A page with running text outside
+the winning container is read by its own proposal, so none of it is lost.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ ASIDE_WORDS = frozenset(
 LAYOUT = re.compile(r"^(?:has|no|with|without|is|not)[-_]")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# A container is the page's proposal if it holds this share of the running text.
-MAIN_SHARE = 0.7
+# Links within these belong to the article, as in a linked title or a list of sources.
+ARTICLE_TAGS = frozenset("article main h1".split())
 BROADCAST_HOSTS = 100_000
 
 
@@ -56,7 +57,7 @@ class Container:
 
 @dataclass
 class Page:
-    """The blocks of running text of a page, and the range of blocks in each container."""
+    """The blocks of text of a page with their lengths outside links, and the range of blocks in each container."""
 
     blocks: list[str] = field(default_factory=list)
     weights: list[int] = field(default_factory=list)
@@ -79,11 +80,11 @@ def step_name(tag: str, names: list[str]) -> str:
 
 def parse(source: str) -> Page:
     """Split a page into blocks of text; text outside the article's kind of element is left out."""
-    page = Page()
+    page = Page(containers=[Container("", 0)])
     stack: list[tuple[str, Container | None, bool]] = []  # tag, container, aside
     path: list[str] = []
     text: list[str] = []
-    linked = asides = link_depth = at = 0
+    linked = asides = articles = link_depth = at = 0
 
     def close_block() -> None:
         nonlocal linked
@@ -96,9 +97,10 @@ def parse(source: str) -> Page:
         linked = 0
 
     def pop() -> None:
-        nonlocal asides
-        _, container, aside = stack.pop()
+        nonlocal asides, articles
+        tag, container, aside = stack.pop()
         asides -= aside
+        articles -= tag in ARTICLE_TAGS
         if container is not None:
             container.last = len(page.blocks)
             path.pop()
@@ -107,7 +109,7 @@ def parse(source: str) -> Page:
         nonlocal linked
         if piece and not asides:
             text.append(piece)
-            if link_depth:
+            if link_depth and not articles:
                 linked += len(piece)
 
     while match := TAG.search(source, at):
@@ -151,34 +153,40 @@ def parse(source: str) -> Page:
                     page.containers.append(container)
             stack.append((tag, container, aside))
             asides += aside
+            articles += tag in ARTICLE_TAGS
     # What looks like the start of a tag at the very end is markup cut short.
     add(re.sub(r"<[a-zA-Z/!][^>]*$", "", source[at:]))
     close_block()
     while stack:
         pop()
+    page.containers[0].last = len(page.blocks)
     return page
 
 
+def held(page: Page, containers: list[Container]) -> int:
+    """The length of the running text in containers that do not overlap."""
+    return sum(sum(page.weights[c.first : c.last]) for c in containers)
+
+
 def proposal(page: Page) -> Container | None:
-    """The innermost container with most of the page's running text outside links."""
-    total = sum(page.weights)
-    best = None
-    for container in page.containers:
-        held = sum(page.weights[container.first : container.last])
-        if held and held >= MAIN_SHARE * total and (best is None or container.last - container.first <= best.last - best.first):
-            best = container
-    return best
+    """The innermost container with all of the page's running text; none if all text is in links."""
+    filled = [i for i, weight in enumerate(page.weights) if weight]
+    if not filled:
+        return None
+    whole = [c for c in page.containers if c.first <= filled[0] and c.last > filled[-1]]
+    # Containers come in the order of their start tags, so the last one is the innermost.
+    return whole[-1]
 
 
 def main_text(page: Page, winning: str | None) -> str:
-    """The blocks on the winning path, or of the page's own proposal if it has no such container."""
+    """The blocks on the winning path, or of the page's own proposal if that path lacks some running text."""
     parts = [c for c in page.containers if c.path == winning and c.last > c.first]
-    if not parts:
+    if not parts or held(page, parts) < sum(page.weights):
         own = proposal(page)
         if own is None:
             return "\n".join(page.blocks)
         parts = [own]
-    return "\n".join(block for i, block in enumerate(page.blocks) if any(c.first <= i < c.last for c in parts))
+    return "\n".join(block for c in parts for block in page.blocks[c.first : c.last])
 
 
 def host(url: str) -> Column:
