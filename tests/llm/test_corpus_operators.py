@@ -7,6 +7,7 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -141,6 +142,15 @@ def test_lexicon_finds_one_edit():
     assert not toxicity.is_quoted(["you", "oaf"], ["oaf", "there"])
 
 
+def test_lexicon_with_masked_terms():
+    # Made-up masked insults.
+    lexicon = toxicity.Lexicon({"gr*mb\0": 3.0, "bl*ckh": 2.0, "gr": 1.0})
+    assert [lexicon.find(w) for w in ("gr*mb", "bl*ckhead", "bl*khead", "quay")] == [
+        toxicity.Match(3.0, 0), toxicity.Match(2.0, 0), toxicity.Match(2.0, 1), None]
+    found = toxicity.features(pa.array(["you gr*mb!", "the quay"]), lexicon)
+    assert found[0][0] == np.log1p(3.0) and not found[1].any()
+
+
 def test_html_and_archives(spark, scratch):
     page = ("<html><body><nav><a href='/'>Home</a></nav><div class='post-{0}'><h1>Mill &amp; quay</h1><p>One  road{1}"
             "<p>Two<script>var a='</p>'</script></div><div class='comments'><p>I object to it all, at length</p></div></body></html>")

@@ -31,6 +31,8 @@ from transitlake.llm.labelled import Logistic, class_share, fit_logistic, traini
 from transitlake.llm.words import groups, split_words
 
 END = "\0"  # closes a whole word; a term without it is a word beginning
+# Keys of the weights in the trie. Letters are single characters, so no letter is taken for one of these.
+WHOLE, BEGINNING = "whole", "beginning"
 MIN_TERM = 3
 MAX_TERM = 16
 # Terms of at least this many letters may be misspelled by one letter.
@@ -64,7 +66,7 @@ class Lexicon:
             node = self.root
             for letter in letters:
                 node = node.setdefault(letter, {})
-            node[END if term.endswith(END) else "*"] = weight
+            node[WHOLE if term.endswith(END) else BEGINNING] = weight
             half = len(letters) // 2
             if len(letters) < FUZZY_LETTERS:
                 near.add(re.escape(letters))
@@ -83,13 +85,13 @@ class Lexicon:
             node, depth, state = stack.pop()
             allowed = 1 if depth >= FUZZY_LETTERS else 0
             at_end = state[size - depth + 1] if -1 <= size - depth <= 1 else FAR
-            for kind, edits in ((END, at_end), ("*", min(state))):
+            for kind, edits in ((WHOLE, at_end), (BEGINNING, min(state))):
                 if edits <= allowed and kind in node:
                     found = Match(node[kind], edits)
                     if best is None or (found.edits, -found.weight) < (best.edits, -best.weight):
                         best = found
             for letter, child in node.items():
-                if letter is not END and letter != "*":
+                if letter not in (WHOLE, BEGINNING):
                     after = advance(state, word, depth, letter)
                     if min(after) < FAR:
                         stack.append((child, depth + 1, after))
