@@ -178,6 +178,22 @@ def test_title_and_lead_outside_the_body_are_kept(spark):
     assert html_text.extract(bare).first().text.startswith("Title\nA long")
 
 
+LONG = "<p>" + "The mill stood by the quay. " * 9 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content sidebar-right'><h1>Title</h1>{0}</div>",
+    "<form action='/'><nav>Menu</nav><div class='page'><h1>Title</h1>{0}</div><footer>Imprint</footer></form>",
+    "<form><div class='content sidebar-right'><article><h1>Title</h1>{0}</article><div class='sidebar'>Weather</div></div></form>",
+    "<div class='post comments-open'><h1>Title</h1>{0}<div class='comments'>{0}{0}{0}{0}</div></div>",
+    "<article><header><h1>Title</h1></header>{0}</article><div class='related'><article>Another</article></div>",
+    "<main><div class='entry-header'><h1>Title</h1></div>{0}<form>Search</form></main><div class='ad'>{0}{0}{0}{0}</div>",
+])
+def test_wrappers_of_the_article_are_no_asides(page):
+    parsed = html_text.parse("<html><body>" + page.format(LONG) + "</body></html>")
+    assert html_text.main_text(parsed, None) == "Title\n" + LONG[3:-4].strip()
+
+
 def test_damaged_archive_is_refused():
     with pytest.raises(warc.DamagedArchive):
         list(warc.read_frames(b"no archive"))

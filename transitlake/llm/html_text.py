@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,9 @@ ASIDE_WORDS = frozenset(
 # A class such as "has-sidebar" describes the layout around the article.
 LAYOUT = re.compile(r"^(?:has|no|with|without|is|not)[-_]")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Forms and elements with such a class may also wrap the article: they do if they hold this share of the running text.
+WRAPPER_SHARE = 0.7
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
 
 # Links within these belong to the article, as in a linked title or a list of sources.
 ARTICLE_TAGS = frozenset("article main h1".split())
@@ -55,6 +59,19 @@ class Container:
     last: int = -1
 
 
+@dataclass
+class Aside:
+    """An element that looks like no part of the article, unless it turns out to wrap it."""
+
+    first: int
+    firm: bool  # may hold most of a page's text and still be no article
+    comments: bool
+    around: int  # articles open around it
+    articles: int = 0  # articles within it
+    titles: int = 0  # first-level headings within it
+    last: int = -1
+
+
 @dataclass
 class Page:
     """The blocks of text of a page with their lengths outside links, and the range of blocks in each container."""
@@ -68,23 +85,63 @@ def is_aside(tag: str, names: list[str]) -> bool:
     """Whether an element is a menu, notice, advert, comment section or the like."""
     if tag in ASIDE_TAGS:
         return True
-    if tag in ("html", "body", "main", "article") and not any("comment" in n.lower() for n in names):
+    # An article may be a single comment; one of class "comments-open" only has some below it.
+    if tag in ("html", "body", "main") or tag == "article" and not any(re.search("comment(?!s)", n.lower()) for n in names):
         return False
     return any(w.lower() in ASIDE_WORDS for n in names if not LAYOUT.match(n) for w in WORD.findall(n))
 
 
+def is_comments(names: list[str]) -> bool:
+    return any(w.lower() in COMMENT_WORDS for n in names for w in WORD.findall(n))
+
+
+def without_asides(page: Page, asides: list[Aside], free: list[Container]) -> Page:
+    """Leave out the blocks in asides, but not in those that wrap the article or hold its title.
+
+    An aside wraps the article if no article element with running text stands
+    beside it, and it encloses one or holds most of the running text.
+    """
+    if not asides:
+        return page
+    before = [0, *accumulate(page.weights)]
+    articles = sum(before[c.last] > before[c.first] for c in free)
+    loose = [0, *accumulate(w * k for w, k in zip(page.weights, outside(len(page.blocks), [a for a in asides if a.firm])))]
+
+    def belongs(a: Aside) -> bool:
+        if a.around and a.titles:
+            return True
+        most = not a.firm and loose[a.last] - loose[a.first] >= WRAPPER_SHARE * loose[-1] > 0
+        return articles <= a.around and (a.articles > 0 or most)
+
+    kept = outside(len(page.blocks), [a for a in asides if not belongs(a)])
+    place = [0, *accumulate(kept)]
+    return Page(list(compress(page.blocks, kept)), list(compress(page.weights, kept)),
+                [Container(c.path, place[c.first], place[c.last]) for c in page.containers])
+
+
+def outside(size: int, asides: list[Aside]) -> list[bool]:
+    """For each of ``size`` blocks, whether it lies in none of the asides."""
+    steps = [0] * (size + 1)
+    for a in asides:
+        steps[a.first] += 1
+        steps[a.last] -= 1
+    return [depth == 0 for depth in accumulate(steps[:size])]
+
+
 def step_name(tag: str, names: list[str]) -> str:
     """One step of a path: the tag and its classes and id, with numbers generalised."""
     return ".".join([tag, *sorted({re.sub(r"\d+", "#", n.lower()) for n in names})])
 
 
 def parse(source: str) -> Page:
-    """Split a page into blocks of text; text outside the article's kind of element is left out."""
+    """Split a page into blocks of text, without those in menus and other asides."""
     page = Page(containers=[Container("", 0)])
-    stack: list[tuple[str, Container | None, bool]] = []  # tag, container, aside
+    stack: list[tuple[str, Container | None, Aside | None]] = []  # tag, container, aside
+    asides: list[Aside] = []
+    free: list[Container] = []  # articles outside all asides
     path: list[str] = []
     text: list[str] = []
-    linked = asides = articles = link_depth = at = 0
+    linked = open_asides = articles = link_depth = at = seen = titles = open_free = 0
 
     def close_block() -> None:
         nonlocal linked
@@ -97,9 +154,14 @@ def parse(source: str) -> Page:
         linked = 0
 
     def pop() -> None:
-        nonlocal asides, articles
+        nonlocal open_asides, open_free, articles
         tag, container, aside = stack.pop()
-        asides -= aside
+        if aside is not None:
+            open_asides -= 1
+            aside.last, aside.articles, aside.titles = len(page.blocks), seen - aside.articles, titles - aside.titles
+            aside.firm = aside.firm and not (aside.comments and aside.titles)
+        elif tag in ("article", "main") and not open_asides:
+            open_free -= 1
         articles -= tag in ARTICLE_TAGS
         if container is not None:
             container.last = len(page.blocks)
@@ -107,7 +169,7 @@ def parse(source: str) -> Page:
 
     def add(piece: str) -> None:
         nonlocal linked
-        if piece and not asides:
+        if piece:
             text.append(piece)
             if link_depth and not articles:
                 linked += len(piece)
@@ -144,15 +206,24 @@ def parse(source: str) -> Page:
                 pop()
             found = ATTRIBUTE.findall(match[3]) if "=" in match[3] else ()
             names = [n for _, a, b, c in found for n in (a or b or c).split()]
-            aside = is_aside(tag, names)
-            container = None
+            aside = container = None
+            # A header within an article is the article's own.
+            if not (tag == "header" and articles) and is_aside(tag, names):
+                comments = tag not in ASIDE_TAGS and is_comments(names)
+                aside = Aside(len(page.blocks), comments or tag in ASIDE_TAGS - {"form"}, comments, open_free, seen, titles)
+                asides.append(aside)
+                open_asides += 1
+            titles += tag == "h1"
             if tag in CONTAINERS:
                 path.append(step_name(tag, names))
                 container = Container(">".join(path), len(page.blocks))
-                if not aside and not asides:
-                    page.containers.append(container)
+                page.containers.append(container)
+                if tag in ("article", "main") and aside is None:
+                    seen += 1
+                    if not open_asides:
+                        free.append(container)
+                        open_free += 1
             stack.append((tag, container, aside))
-            asides += aside
             articles += tag in ARTICLE_TAGS
     # What looks like the start of a tag at the very end is markup cut short.
     add(re.sub(r"<[a-zA-Z/!][^>]*$", "", source[at:]))
@@ -160,7 +231,7 @@ def parse(source: str) -> Page:
     while stack:
         pop()
     page.containers[0].last = len(page.blocks)
-    return page
+    return without_asides(page, asides, free)
 
 
 def held(page: Page, containers: list[Container]) -> int:
