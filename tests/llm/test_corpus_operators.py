@@ -118,6 +118,16 @@ def test_mixing_reaches_targets_and_repeats_itself(spark):
     assert mixing.mix(df.limit(0), "source", "size", "w", ["doc_id"]).count() == 0
 
 
+def test_mixing_when_the_last_document_is_long_and_light(spark):
+    key = mixing.sampling_key([F.col("id")], F.lit(0.05), 7)
+    last = spark.range(1000, 1200).filter(key > 40).first().id
+    rows = [(i, "a", 10, 1.0) for i in range(20)] + [(last, "a", 1000, 0.05), (5000, "b", 1040, 1.0)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size int, w double")
+    copies = {r.doc_id: r.copies for r in mixing.mix(df, "source", "size", "w", ["doc_id"]).collect()}
+    # The target of 1600 words is one pass of 1200, and the short documents again.
+    assert copies[last] == 1 and all(copies[i] == 2 for i in range(20))
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(900, 16)).round(3)

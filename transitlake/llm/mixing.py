@@ -84,8 +84,8 @@ def mix(df: DataFrame, source: str, size: str, weight: str, identity: list[str],
     base = df.select(*[c for c in df.columns if c.lower() not in new])
     rows = base.withColumns({"_size": F.coalesce(F.col(size).cast("long"), F.lit(0)),
                              "_key": sampling_key([F.col(c) for c in identity], F.coalesce(F.col(weight), F.lit(1.0)), seed)})
-    # exp(-key) lies in (0, 1], so equal steps of it slice every source alike.
-    in_slice = F.floor((F.lit(1.0) - F.exp(-F.col("_key"))) * SLICES)
+    # exp(-key) lies in (0, 1], so equal steps of it slice every source alike. That of a large key rounds away.
+    in_slice = F.least(F.floor((F.lit(1.0) - F.exp(-F.col("_key"))) * SLICES), F.lit(SLICES - 1))
     # Read three times below, so the small columns are written once.
     keys = rows.select(F.col(source).alias("source"), "_key", "_size", in_slice.alias("_slice")).checkpoint()
     budget = _budgets(keys, cycle, max_repeats).checkpoint()
