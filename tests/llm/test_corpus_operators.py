@@ -13,7 +13,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from transitlake.llm import bpe, html_text, mixing, permutation_index, repetition, simhash, token_spans, toxicity, warc
+from transitlake.llm import bpe, html_text, mixing, permutation_index, queries, repetition, simhash, token_spans, toxicity, warc
 from transitlake.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -204,6 +204,15 @@ def test_wrappers_of_the_article_are_no_asides(page):
     assert html_text.main_text(parsed, None) == "Title\n" + LONG[3:-4].strip()
 
 
+def test_pages_without_an_id_are_archived(spark, scratch):
+    page = "<p>The mill stood by the quay.</p>" * 9
+    rows = [(None, "http://a.example/", page), (1, "http://a.example/1", page), (2, None, page), (None, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = queries.archive_pages(spark, scratch).collect()
+    assert sorted((r.page_id or 0, r.refers_to or 0, r.payload_bytes) for r in found) == [
+        (0, 0, 0), (0, 0, len(page)), (1, 0, len(page)), (2, 1, len(page))]
+
+
 def test_damaged_archive_is_refused():
     with pytest.raises(warc.DamagedArchive):
         list(warc.read_frames(b"no archive"))

@@ -103,9 +103,11 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to compressed archives, read them back and list their records."""
     path = run_dir(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), path, "page_id", "url", "html")
+    # A page without an id has the empty id in the archive.
+    number = lambda name: F.nullif(F.col(name), F.lit("")).cast("long").alias(name)
     return warc.read_archives(spark, path).select(
-        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("refers_to").cast("long").alias("refers_to"), F.col("target_uri").alias("url"))
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to"), F.col("target_uri").alias("url"))
 
 
 def check_repetition(spark: SparkSession, folder: str) -> DataFrame:
