@@ -25,20 +25,36 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return repetition.apply_rules(docs).filter("kept").select(*docs.columns)
 
 
+def repeated_values(docs: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that more than one row has, stored."""
+    return (docs.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n")).filter("n > 1")
+            .select(key).checkpoint())
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id.
 
-    Of rows that repeat an id one stays. Rows without an id stay.
+    Different texts may share an id, as where corpora are joined; each competes
+    only within its own group. Rows without an id stay.
     """
-    groups = simhash.near_duplicates(docs, "doc_id", shingle=queries.SHINGLE_WORDS, max_bits=queries.MAX_BITS)
-    surplus = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
-    repeated = (docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
-                .select("doc_id").checkpoint())
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    if repeated_values(docs, "doc_id").isEmpty():
+        return _first_of_groups(docs, "doc_id")
+    # Here only id and text together name a document.
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    keyed = docs.withColumn("_key", named)
+    kept = _first_of_groups(keyed, "_key")
+    repeated = repeated_values(keyed, "_key")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+        kept = kept.join(repeated, "_key", "left_anti").unionByName(once)
+    return kept.select(*docs.columns)
+
+
+def _first_of_groups(docs: DataFrame, key: str) -> DataFrame:
+    """The rows of ``docs`` without those that have a near duplicate with a smaller key."""
+    groups = simhash.near_duplicates(docs, key, shingle=queries.SHINGLE_WORDS, max_bits=queries.MAX_BITS)
+    surplus = groups.filter(F.col("component_id") != F.col(key)).select(key).distinct()
+    return docs.join(surplus, key, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

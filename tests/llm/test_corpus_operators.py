@@ -13,6 +13,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from transitlake.llm import bpe, html_text, mixing, permutation_index, queries, repetition, simhash, token_spans, toxicity, warc
 from transitlake.llm.components import connected_components
 
@@ -213,6 +214,14 @@ def test_pages_without_an_id_are_archived(spark, scratch):
         (0, 0, 0), (0, 0, len(page)), (1, 0, len(page)), (2, 1, len(page))]
 
 
+def test_texts_that_share_an_id_compete_within_their_groups(spark):
+    mill, quay, road = ("The mill stood by the quay. " * 9, "Nobody came along on Sundays, it rained. " * 9, "A long road leads north " * 9)
+    rows = [(1, mill), (2, mill), (2, quay), (3, road), (3, quay + " "), (4, road), (4, road), (5, "One"), (5, "One"), (None, mill)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, mill), (1, mill), (2, quay), (3, road), (5, "One")])
+
+
 def test_damaged_archive_is_refused():
     with pytest.raises(warc.DamagedArchive):
         list(warc.read_frames(b"no archive"))
