@@ -1,8 +1,8 @@
 """Jobs that apply the corpus operators to stored tables: job(spark, folder) -> DataFrame.
 
 ``folder`` holds the Parquet datasets ``documents`` (doc_id, text, lang, source,
-n_chars), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding)
-and ``pages`` (page_id, url, html). Every job reads its whole table and whole texts.
+n_chars), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding),
+``pages`` (page_id, url, html) and ``benchmark`` (item_id, text). Every job reads its whole table and whole texts.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from transitlake.llm import (
     bpe,
     compression_quality,
     html_text,
+    importance,
     mixing,
     permutation_index,
     repetition,
@@ -121,3 +122,9 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the smallest id of its group of near duplicates."""
     grouped = simhash.near_duplicates(read_table(spark, folder, "documents"), "doc_id", shingle=SHINGLE_WORDS, max_bits=MAX_BITS)
     return grouped.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words resemble those of the benchmark texts."""
+    drawn = importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), keep=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
