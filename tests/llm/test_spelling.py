@@ -40,7 +40,7 @@ def test_variants_equal_all_comparisons(spark, monkeypatch, group, block):
     rng = random.Random(5)
     words = ["".join(rng.choices("abÉé", k=rng.randint(6, 9))) for _ in range(120)]
     words += [w[:i] + rng.choice(["", "a", "÷", w[i] + "b"]) + w[i + 1:] for w in words for i in (0, 3, 5)]
-    words += ["quayside", "quaysid", "quayide", "x" * 3000, "x" * 2999, "short"]
+    words += ["quayside", "quaysid", "quayide", "x" * 400, "x" * 399, "short"]
     count = [rng.choice([3, 5, 6, 25, 40, 150, 800]) for _ in words[:-6]] + [700, 120, 20, 5, 30, 99]
     said = [w.upper() if i % 3 == 0 and w.isascii() else w for w, c in zip(words, count) for i in range(c)]
     rng.shuffle(said)

@@ -83,16 +83,16 @@ class Block:
     """Some words in a row with their matrices, read from the beginning and from the end."""
 
     def __init__(self, rows: pd.DataFrame, cell: np.ndarray, first: int):
-        part = slice(first, first + BLOCK)
-        words = rows["word"].iloc[part].tolist()
+        rows = rows.iloc[first : first + BLOCK]
+        words = rows["word"].tolist()
         self.first = first
-        self.cell = cell[part]
+        self.cell = cell[first : first + BLOCK]
         self.size = np.array([len(w) for w in words])
         self.ahead, self.back = letters(words), letters([w[::-1] for w in words])
-        self.longer = rows["longer"].to_numpy()[part]
-        self.by_end = (rows["side"].to_numpy() == "last")[part]
-        self.part = rows["part"].to_numpy()[part]
-        self.apart = (rows["low"].to_numpy() != rows["high"].to_numpy())[part]
+        self.longer = rows["longer"].to_numpy()
+        self.by_end = rows["side"].to_numpy() == "last"
+        self.part = rows["part"].to_numpy()
+        self.apart = rows["low"].to_numpy() != rows["high"].to_numpy()
 
     def near(self, other: Block) -> tuple[np.ndarray, np.ndarray]:
         """The rows of both blocks that form pairs one edit apart, each pair in one of its groups only."""
