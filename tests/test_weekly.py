@@ -57,3 +57,19 @@ def test_only_changed_feeds_are_rebuilt(spark, scratch):
     assert stored != version
     weekly_refresh(spark, later, warehouse, f"{scratch}/c")
     assert warehouse.current("fct_busiest_routes") == stored
+
+
+def test_a_delivery_that_turns_up_late_replaces_nothing_newer(spark, scratch):
+    stops = lambda name: zip_bytes({"stops.txt": f"stop_id,stop_name\n1,{name}\n"})
+    late = zip_bytes({"stops.txt": "stop_id,stop_name\n1,Mill\n", "routes.txt": "route_id\nX\n"})
+    given = archives_df(spark, [(1, "city", late, 10), (2, "city", stops("Quay"), 20), (3, "city", stops("Road"), 20000)])
+    warehouse = Warehouse(spark, f"{scratch}/wh")
+    for ids in ("archive_id = 2", "archive_id in (1, 2)", "true"):
+        runs = weekly_refresh(spark, given.where(ids), warehouse, f"{scratch}/a")
+        last = runs.agg(F.max("week_start")).first()[0]
+        reported = {r.table_name: r.archive_id for r in runs.where(F.col("week_start") == last).collect()}
+        held = {r.table_name: r.archive_id for r in warehouse.read_table("feed_snapshot").collect()}
+        assert reported == held
+        name = warehouse.read_table("raw_stops").first().stop_name
+        assert name == {2: "Quay", 3: "Road"}[held["stops"]]
+    assert held == {"stops": 3, "routes": 1}

@@ -46,7 +46,7 @@ from transitlake.schemas import (
     WANTED_COLUMNS,
     raw_schema,
 )
-from transitlake.sources.archives import UNREADABLE, VALUE_COLUMNS, member_records, single_row_scans
+from transitlake.sources.archives import UNREADABLE, VALUE_COLUMNS, single_row_scans, split_records
 
 STATUS_INVALID = "invalid"
 STATUS_MISSING = "missing"
@@ -121,7 +121,7 @@ def stage_records(archives: DataFrame, path: str) -> DataFrame:
     The staged records are partitioned by table, so each raw table's load reads
     only its own part.
     """
-    staged = clean_records(member_records(archives)).select(*STAGED_COLUMNS)
+    staged = clean_records(split_records(archives)).select(*STAGED_COLUMNS)
     with single_row_scans(archives.sparkSession):
         staged.write.mode("errorifexists").partitionBy("table_name").parquet(path)
     return archives.sparkSession.read.schema(staged.schema).parquet(path).select(*STAGED_COLUMNS)
@@ -186,6 +186,13 @@ def snapshot(report: DataFrame) -> DataFrame:
     )
 
 
+def not_outdated(loaded: DataFrame, held: DataFrame) -> DataFrame:
+    """The loads of a snapshot that replace what tables hold: a delivery that turns up late replaces nothing newer."""
+    order = lambda side: F.struct(F.col(f"{side}.received_at"), F.col(f"{side}.archive_id"))
+    same = [F.col(f"new.{c}") == F.col(f"old.{c}") for c in ("feed_name", "table_name")]
+    return loaded.alias("new").join(held.alias("old"), [*same, order("old") > order("new")], "left_anti")
+
+
 def load_history(report: DataFrame, current: DataFrame) -> DataFrame:
     """Every table load attempt per feed, with whether its rows are the table's current rows.
 
@@ -261,9 +268,9 @@ def ingest(
 ) -> IngestResult:
     """Load every archive; publish each feed's raw tables, the report and the snapshot.
 
-    A feed's table is replaced only if one of these archives loads it; the
-    others keep the rows of earlier runs. The report covers these archives, the
-    snapshot all tables.
+    A feed's table is replaced only if one of these archives loads it and was not
+    received before the archive whose rows it holds; the others keep the rows of
+    earlier runs. The report covers these archives, the snapshot all tables.
 
     Decoded records are staged in a new folder below ``staging_root``, which is
     removed again once every table is published.
@@ -272,7 +279,11 @@ def ingest(
     staged = stage_records(archives, staging_path)
     meta = archives.select("archive_id", "feed_name", "received_at")
     report = warehouse.publish_table(load_report(meta, staged), "load_report")
-    loaded = snapshot(report).checkpoint()
+    loaded = snapshot(report)
+    earlier = None if warehouse.current("feed_snapshot") is None else warehouse.read_table("feed_snapshot", loaded.schema)
+    if earlier is not None:
+        loaded = not_outdated(loaded, earlier)
+    loaded = loaded.checkpoint()
     # One short row per feed and table.
     feeds: dict[str, list[str]] = {table: [] for table in RAW_TABLES}
     for row in loaded.select("table_name", "feed_name").collect():
@@ -290,10 +301,8 @@ def ingest(
     with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
         list(pool.map(replace, RAW_TABLES))
     # Published last, so it never names a load whose rows are not stored.
-    if warehouse.current("feed_snapshot") is None:
-        held = loaded
-    else:
-        earlier = warehouse.read_table("feed_snapshot", loaded.schema)
+    held = loaded
+    if earlier is not None:
         held = loaded.unionByName(earlier.join(loaded, ["feed_name", "table_name"], "left_anti"))
     current = warehouse.publish_table(held, "feed_snapshot")
     remove_own_folder(spark, staging_path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from transitlake.plans.ingest import STATUS_LOADED, ingest
 from transitlake.plans.publish import Warehouse
-from transitlake.plans.refresh import MART_MODELS, STAGING_MODELS, build_marts
+from transitlake.plans.refresh import STAGING_MODELS, build_marts
 from transitlake.schemas import RAW_TABLES
 from transitlake.sources.tables import RawTables
 
@@ -80,7 +80,4 @@ def weekly_refresh(spark: SparkSession, archives: DataFrame, warehouse: Warehous
     if feeds:
         rebuild_marts(warehouse, RawTables(*(result.raw_table(t) for t in RAW_TABLES)), feeds)
     loads = result.report.unionByName(warehouse.read_table(LOG)) if known else result.report
-    stored = warehouse.publish_table(loads, LOG)
-    for name in (*(f"raw_{t}" for t in RAW_TABLES), *MART_MODELS):
-        warehouse.remove_old_versions(name, keep=1)
-    return weekly_runs(stored)
+    return weekly_runs(warehouse.publish_table(loads, LOG))

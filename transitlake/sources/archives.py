@@ -8,7 +8,9 @@ conformance, missing-value words, typing, validation, load status) is Spark
 expressions in the JVM.
 
 A single archive is one binary cell, so it must stay below 2 GiB; feeds
-larger than that should be delivered unpacked.
+larger than that should be delivered unpacked. The members of a large archive
+are unpacked by one task, which cuts them into pieces of whole records; many
+tasks then parse the pieces.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from __future__ import annotations
 import csv
 import io
 import lzma
+import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -29,6 +32,7 @@ import pyarrow as pa
 import pyarrow.csv as pacsv
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake.schemas import MAX_WANTED, MEMBER_TABLES, TABLE_MEMBERS, WANTED_COLUMNS
@@ -276,26 +280,34 @@ def _fallback_records(
         yield _batch_of(0, member, True, first, [pa.array(v, pa.string()) for v in cols], count)
 
 
-def _arrow_record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _archive_batches(batches: Iterator[pa.RecordBatch], read: Callable[..., Iterator[pa.RecordBatch]],
+                     finish: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Marker rows of archives and members, passed through ``finish``, and what ``read`` gives for each member."""
     for batch in batches:
         ids = batch.column("archive_id").to_pylist()
         contents = batch.column("content")
         for i, archive_id in enumerate(ids):
             zf = open_archive(contents[i].as_py())
-            yield _batch_of(archive_id, None, zf is not None, None, None, 1)
+            yield finish(_batch_of(archive_id, None, zf is not None, None, None, 1))
             if zf is None:
                 continue
             names = set(zf.namelist())
             for member in EXPECTED_MEMBERS:
                 if member not in names:
                     continue
-                wanted = WANTED_COLUMNS[MEMBER_TABLES[member]]
-                yield _batch_of(archive_id, member, True, 0, None, 1)
+                yield finish(_batch_of(archive_id, member, True, 0, None, 1))
                 try:
-                    yield from _readable_records(zf, archive_id, member, wanted)
+                    yield from read(zf, archive_id, member)
                 except DAMAGE:
                     # Fails this member's load; other members and archives go on.
-                    yield _batch_of(archive_id, member, True, UNREADABLE, None, 1)
+                    yield finish(_batch_of(archive_id, member, True, UNREADABLE, None, 1))
+
+
+def _arrow_record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(zf: zipfile.ZipFile, archive_id: int, member: str) -> Iterator[pa.RecordBatch]:
+        return _readable_records(zf, archive_id, member, WANTED_COLUMNS[MEMBER_TABLES[member]])
+
+    yield from _archive_batches(batches, read, lambda batch: batch)
 
 
 def _readable_records(zf: zipfile.ZipFile, archive_id: int, member: str, wanted: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
@@ -312,6 +324,104 @@ def _readable_records(zf: zipfile.ZipFile, archive_id: int, member: str, wanted:
                             [part.column(c) for c in VALUE_COLUMNS[: len(wanted)]], part.num_rows)
 
 
+# Archives of at least this many bytes have their members parsed in pieces.
+SPLIT_FROM = 4 << 20
+PIECE_BYTES = 8 << 20
+# A record that reaches over this many pieces, or this many line breaks in quotes in a row, is not worth cutting around.
+PIECES_HELD = 4
+BREAKS_TRIED = 100
+QUOTED_FIELD = re.compile(rb'(?:(?<=[,\r\n])|\A)"[^"]*(?:""[^"]*)*"(?=[,\r\n]|\Z)')
+
+
+def _last_record_end(data: bytes) -> int:
+    """Where the last complete record of ``data`` ends, 0 if none is found; ``data`` begins with a record."""
+    end = len(data) + 1
+    for _ in range(BREAKS_TRIED):
+        end = data.rfind(b"\n", 0, end - 1) + 1
+        if not end or not data.count(b'"', 0, end) % 2:
+            return end
+    return 0
+
+
+def _header(data: bytes) -> bytes:
+    """The first record of a member that goes on after it, without a byte-order mark and blank lines before it."""
+    data = data.removeprefix(b"\xef\xbb\xbf").lstrip(b"\r\n")
+    end = data.find(b"\n") + 1
+    while end and data.count(b'"', 0, end) % 2:
+        end = data.find(b"\n", end) + 1
+    return data[:end]
+
+
+def _piece_sizes(member: io.BufferedIOBase) -> list[int] | None:
+    """Sizes of consecutive pieces of whole records; None if quotes within fields leave the records in doubt."""
+    sizes: list[int] = []
+    held = b""
+    while True:
+        block = member.read(PIECE_BYTES)
+        held += block
+        end = _last_record_end(held) if block else len(held)
+        if b'"' in held[:end] and b'"' in QUOTED_FIELD.sub(b"", held[:end]):
+            return None
+        if end:
+            sizes.append(end)
+            held = held[end:]
+        elif len(held) > PIECES_HELD * PIECE_BYTES:
+            return None
+        if not block:
+            return sizes
+
+
+class _Piece:
+    """Part of a member with the member's header, opened like a member of an archive."""
+
+    def __init__(self, content: bytes):
+        self.content = content
+
+    def open(self, member: str) -> io.BytesIO:
+        return io.BytesIO(self.content)
+
+
+PIECES_ARROW_SCHEMA = RECORDS_ARROW_SCHEMA.append(pa.field("piece", pa.binary()))
+PIECES_SCHEMA = T.StructType([*RECORDS_SCHEMA.fields, T.StructField("piece", T.BinaryType(), True)])
+
+
+def _with_piece(batch: pa.RecordBatch, piece: bytes | None = None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*batch.columns, pa.array([piece] * batch.num_rows, pa.binary())], schema=PIECES_ARROW_SCHEMA)
+
+
+def _cut_member(zf: zipfile.ZipFile, archive_id: int, member: str) -> Iterator[pa.RecordBatch]:
+    """A member as numbered pieces, or as records where it cannot be cut safely."""
+    with zf.open(member) as stream:
+        sizes = _piece_sizes(stream)
+    if sizes is None:
+        yield from map(_with_piece, _readable_records(zf, archive_id, member, WANTED_COLUMNS[MEMBER_TABLES[member]]))
+        return
+    with zf.open(member) as stream:
+        header = b""
+        for number, size in enumerate(sizes):
+            piece = stream.read(size)
+            yield _with_piece(_batch_of(archive_id, member, True, number, None, 1), header + piece)
+            header = header or _header(piece)
+
+
+def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _archive_batches(batches, _cut_member, _with_piece)
+
+
+def _piece_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parse pieces; records and marker rows pass as they are."""
+    for batch in batches:
+        pieces = batch.column("piece")
+        rows = pa.RecordBatch.from_arrays(batch.columns[:-1], schema=RECORDS_ARROW_SCHEMA)
+        yield rows.filter(pieces.is_null())
+        for i in np.flatnonzero(pieces.is_valid().to_numpy(zero_copy_only=False)):
+            archive_id, member, number = (batch.column(c)[int(i)].as_py() for c in ("archive_id", "member", "record_no"))
+            wanted = WANTED_COLUMNS[MEMBER_TABLES[member]]
+            for part in _readable_records(_Piece(pieces[int(i)].as_py()), archive_id, member, wanted):
+                numbers = np.asarray(part.column("record_no")) + (number << 32)
+                yield part.set_column(3, RECORDS_ARROW_SCHEMA.field(3), pa.array(numbers))
+
+
 FIELDS_ARROW_SCHEMA = pa.schema(
     [
         pa.field("archive_id", pa.int64(), False),
@@ -468,3 +578,16 @@ def member_records(archives: DataFrame) -> DataFrame:
     return archives.select("archive_id", "content").mapInArrow(
         _arrow_record_batches, RECORDS_SCHEMA
     )
+
+
+def split_records(archives: DataFrame, split_from: int = SPLIT_FROM) -> DataFrame:
+    """``member_records``, with the members of archives of ``split_from`` bytes or more parsed by many tasks.
+
+    Record numbers of such members rise from piece to piece with gaps between;
+    marker rows are the same.
+    """
+    size = F.coalesce(F.octet_length("content"), F.lit(0))
+    pieces = archives.where(size >= split_from).select("archive_id", "content").mapInArrow(_cut_batches, PIECES_SCHEMA)
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pieces.repartition(tasks, "archive_id", "member", "record_no")
+    return member_records(archives.where(size < split_from)).union(spread.mapInArrow(_piece_records, RECORDS_SCHEMA))
