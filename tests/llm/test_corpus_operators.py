@@ -7,6 +7,7 @@ import math
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -145,6 +146,21 @@ def test_nearest_matches_brute_force(spark):
     assert hits >= 0.9 * 5 * 18 and {r.query_id for r in found} == set(range(0, 900, 50))
 
 
+@pytest.mark.parametrize("spread", [0, 0.2, 0.5])
+def test_recall_with_vectors_of_unequal_length(spark, spread):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(8192, 64))
+    vectors *= np.exp(rng.normal(size=(8192, 1)) * spread) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": range(8192), "embedding": list(vectors)}))
+    found = permutation_index.nearest(df, df.filter("vec_id % 80 = 0")).toPandas()
+    hits = 0
+    for query, rows in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(rows["vec_id"]))
+    assert len(found) == 103 * 20 and hits >= 0.9 * len(found)
+
+
 def test_lexicon_finds_one_edit():
     lexicon = toxicity.Lexicon({"blockhead\0": 3.0, "grumb": 2.0, "oaf\0": 1.0})
     edits = {w: (m.edits if (m := lexicon.find(w)) else None) for w in ("blockhead", "blokhead", "grumbling", "grunbling", "oaf", "oat", "quay")}
