@@ -238,6 +238,20 @@ def test_texts_that_share_an_id_compete_within_their_groups(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, mill), (1, mill), (2, quay), (3, road), (5, "One")])
 
 
+def test_stages_leave_the_columns_of_documents_alone(spark, scratch):
+    added = ["score", "n_words", "target", "copies", "ids", "taken", "kept", "simhash", "_key", "component_id"]
+    line = "The mill stood by quay {0} while {1} boats went north and nobody counted the {2} sacks of flour on board that {0}th day. "
+    rows = [(i, line.format(i, i * 7, i * 31) * (1 + 9 * (i == 3)), "ab"[i % 2], *(f"{c} {i}" for c in added)) for i in range(40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *added])
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int").limit(0).write.parquet(f"{scratch}/labels.parquet")
+    given = {r.doc_id: tuple(r) for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch).checkpoint()
+        found = docs.collect()
+        assert docs.columns == ["doc_id", "text", "source", *added] and found, name
+        assert all(given[r.doc_id] == tuple(r) for r in found), name
+
+
 def test_damaged_archive_is_refused():
     with pytest.raises(warc.DamagedArchive):
         list(warc.read_frames(b"no archive"))

@@ -91,7 +91,7 @@ def fit_logistic(features: np.ndarray, y: np.ndarray, prior: float, ridge: float
     return Logistic(centre, scale, w)
 
 
-def class_share(labels: DataFrame, label: str) -> float:
-    """Share of class 1 among all labels, kept off 0 and 1."""
+def class_share(labels: DataFrame, label: str, unknown: float = 0.5) -> float:
+    """Share of class 1 among all labels, kept off 0 and 1; ``unknown`` if there are no labels."""
     ones, total = labels.filter(F.col(label).isin(0, 1)).agg(F.sum(label), F.count("*")).first()
-    return ((ones or 0) + 1) / (total + 2)
+    return ((ones or 0) + 2 * unknown) / (total + 2)

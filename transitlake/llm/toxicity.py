@@ -39,6 +39,8 @@ MAX_TERM = 16
 FUZZY_LETTERS = 5
 FAR = 2  # any distance beyond one edit
 WINDOW = 10
+# Share of toxic documents that is assumed without any labels.
+TOXIC_SHARE = 0.05
 OPENING, CLOSING = "\"“„«‹", "\"”“»›"
 
 SAMPLE_PER_CLASS = 3000
@@ -239,7 +241,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: i
 
     rows = sample.filter("part >= 4").mapInPandas(measure, "y int, x array<double>").orderBy("y", "x").toPandas()
     x = np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), N_FEATURES)
-    return ToxicityModel(terms, fit_logistic(x, rows["y"].to_numpy(), class_share(labels, label)))
+    return ToxicityModel(terms, fit_logistic(x, rows["y"].to_numpy(), class_share(labels, label, TOXIC_SHARE)))
 
 
 def score(df: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
