@@ -14,15 +14,27 @@ from transitlake.llm import bpe, mixing, queries, repetition, simhash, toxicity
 from transitlake.session import run_dir
 
 
+def shielded(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` under names that no operator gives its results, and those names by the original ones."""
+    names = {c: f"_in_{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def restored(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    return docs.select(*[F.col(inner).alias(c) for c, inner in names.items()])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit; the labels in ``folder`` train the model."""
     model = queries.toxicity_model(docs, queries.read_table(spark, folder, "labels"))
-    return toxicity.score(docs, model).filter(F.col("score") < queries.TOXIC_FROM).select(*docs.columns)
+    inner, names = shielded(docs)
+    return restored(toxicity.score(inner, model, names["text"]).filter(F.col("score") < queries.TOXIC_FROM), names)
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the rules on length and repetition."""
-    return repetition.apply_rules(docs).filter("kept").select(*docs.columns)
+    inner, names = shielded(docs)
+    return restored(repetition.apply_rules(inner, names["text"]).filter("kept"), names)
 
 
 def repeated_values(docs: DataFrame, key: str) -> DataFrame:
@@ -59,10 +71,11 @@ def _first_of_groups(docs: DataFrame, key: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents a weighted mix of the sources takes, repeated as often as it takes them."""
-    sized = docs.withColumn("_words", mixing.word_count("text"))
-    weighed = sized.withColumn("_weight", mixing.symbol_weight("text", "_words"))
-    mixed = mixing.mix(weighed, "source", "_words", "_weight", ["doc_id"])
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    inner, names = shielded(docs)
+    sized = inner.withColumn("_words", mixing.word_count(names["text"]))
+    weighed = sized.withColumn("_weight", mixing.symbol_weight(names["text"], "_words"))
+    mixed = mixing.mix(weighed, names["source"], "_words", "_weight", [names["doc_id"]])
+    return restored(mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))), names)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
