@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from transitlake.functions import labels, numbers
 from transitlake.functions.nulls import null_if_token
 from transitlake.operators import aggregates, joins, ordering, staging
-from transitlake.plans import checks, deliveries, integrity, marts, timetable
+from transitlake.plans import checks, deliveries, integrity, marts, timetable, transfers
 from transitlake.plans import ingest as loader
 from transitlake.plans import refresh, weekly
 from transitlake.plans.publish import Warehouse, folder_id, publish_tables, publish_view
@@ -291,6 +291,11 @@ def earliest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.earliest_arrivals(_t(spark, folder), _st(spark, folder))
 
 
+def walking_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of stops within 300 m of each other."""
+    return transfers.walking_transfers(read_raw(spark, folder, "stops"))
+
+
 # -- quality checks -----------------------------------------------------------------------
 
 def test_not_null(spark: SparkSession, folder: str) -> DataFrame:
