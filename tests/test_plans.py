@@ -7,7 +7,7 @@ import pytest
 from conftest import table_folder
 from transitlake import jobs
 from transitlake.operators import staging
-from transitlake.plans import marts
+from transitlake.plans import marts, refresh
 from transitlake.sources.tables import read_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -56,3 +56,17 @@ def test_key_filters_reach_the_scan(spark):
 def test_fact_marts_have_no_expand(spark, name):
     text = plan_text(mart_frames(spark, table_folder("sf0.001"))[name])
     assert "Expand" not in text
+
+
+def test_marts_share_one_join_of_stop_times_to_trips(spark):
+    r, s, t, st = (stage(read_raw(spark, table_folder("sf0.001"), table)) for table, stage in refresh.STAGING_MODELS.values())
+    built = refresh.build_marts(dict(zip(refresh.STAGING_MODELS, (r, s, t, st))))
+    calls = "ReadSchema: struct<trip_id:string,stop_id:string>"
+    for name in ("fct_busiest_routes", "fct_stop_popularity", "fct_direction_analysis"):
+        assert calls not in plan_text(built[name]), name
+    # Trips are counted from the stop times' distinct trip ids, which are combined right after the scan.
+    lines = plan_text(built["fct_stops_per_route"]).splitlines()
+    scans = [i for i, line in enumerate(lines) if calls in line]
+    assert len(scans) == 1
+    above = [line for line in lines[: scans[0]] if "Aggregate" in line or "Exchange" in line]
+    assert "HashAggregate(keys=[trip_id" in above[-1]

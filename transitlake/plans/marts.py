@@ -6,6 +6,8 @@ returns a lazy DataFrame. ``keys`` names partition columns, such as
 many feeds at once without mixing their ids.
 
 Route marts group by route names, not ids, so routes sharing both names merge.
+Four marts need only to know how often which routes call at which stops
+(``route_visits``); a rebuild of all marts computes that once and shares it.
 Outer joins driven by a dimension are computed fact-first (inner join, then
 the small grouped result joined back to the driving groups), distinct counts
 are two-level aggregations, and NULL group keys are joined null-safely.
@@ -58,6 +60,25 @@ def fct_trip_stops(
     )
 
 
+VISIT_GROUP = ("route_id", "direction_id", "trip_headsign")
+
+
+def route_visits(
+    t: DataFrame, st: DataFrame, keys: Sequence[str] = (), by: Sequence[str] = VISIT_GROUP
+) -> DataFrame:
+    """(…keys, …by, stop_id, n): (stop time, trip row) combinations, by columns of the trips.
+
+    Stop times of unknown trips count once, under NULLs. This is the one join
+    of the stop times to the trips that the marts share.
+    """
+    k = list(keys)
+    return (
+        st.select(*k, "trip_id", "stop_id")
+        .join(t.select(*k, "trip_id", *by), [*k, "trip_id"], "left")
+        .groupBy(*k, *by, "stop_id").agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def trip_route_names(t: DataFrame, r: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each staged trip row with the names of every route row of its route_id (LEFT)."""
     k = list(keys)
@@ -67,16 +88,15 @@ def trip_route_names(t: DataFrame, r: DataFrame, keys: Sequence[str] = ()) -> Da
 
 
 def fct_stops_per_route(
-    r: DataFrame, t: DataFrame, st: DataFrame, keys: Sequence[str] = ()
+    r: DataFrame, t: DataFrame, st: DataFrame, keys: Sequence[str] = (), visits: DataFrame | None = None
 ) -> DataFrame:
     """Distinct stops and trips seen in stop times, per route name pair.
 
     Stop times of unknown trips or routes fall under NULL names; routes
     without stop times do not appear. Trips are counted from the distinct
     trip ids of the stop times (a map-side-combined aggregate) joined to their
-    route names at trip level; stops from the stop times joined once to those
-    names and reduced to distinct (names, stop) pairs. Neither count needs an
-    ``Expand`` of the stop-time rows.
+    route names at trip level; stops from the ``visits`` (see ``route_visits``)
+    under those names. Neither count needs an ``Expand`` of the stop-time rows.
     """
     k = list(keys)
     g = [*k, "route_short_name", "route_long_name"]
@@ -86,9 +106,11 @@ def fct_stops_per_route(
         .join(names, [*k, "trip_id"], "left")
         .groupBy(*g).agg(F.count_distinct("trip_id").alias("total_trips"))
     )
+    if visits is None:
+        visits = route_visits(t, st, k, ["route_id"])
     stops = (
-        st.select(*k, "trip_id", "stop_id")
-        .join(names, [*k, "trip_id"], "left")
+        visits.select(*k, "route_id", "stop_id")
+        .join(r.select(*k, "route_id", "route_short_name", "route_long_name"), [*k, "route_id"], "left")
         .select(*g, "stop_id").distinct()
         .groupBy(*g).agg(F.count(F.lit(1)).alias("total_stops"))
     )
@@ -99,7 +121,7 @@ BUSIEST_GROUP = ("route_short_name", "route_long_name", "route_type")
 
 
 def route_event_counts(
-    r: DataFrame, t: DataFrame, st: DataFrame, keys: Sequence[str] = ()
+    r: DataFrame, t: DataFrame, st: DataFrame, keys: Sequence[str] = (), visits: DataFrame | None = None
 ) -> DataFrame:
     """Per route name group: distinct trips, distinct stops and stop events.
 
@@ -112,10 +134,12 @@ def route_event_counts(
         t.select(*k, "route_id", "trip_id"), [*k, "route_id"], "inner"
     )
     trips = route_trips.groupBy(*g).agg(F.count_distinct("trip_id").alias("total_trips"))
+    if visits is None:
+        visits = route_visits(t, st, k, ["route_id"])
     events = (
-        st.select(*k, "trip_id", "stop_id")
-        .join(route_trips.select(*k, "trip_id", *BUSIEST_GROUP), [*k, "trip_id"], "inner")
-        .groupBy(*g, "stop_id").agg(F.count(F.lit(1)).alias("n"))
+        visits.select(*k, "route_id", "stop_id", "n")
+        .join(r.select(*k, "route_id", *BUSIEST_GROUP), [*k, "route_id"], "inner")
+        .groupBy(*g, "stop_id").agg(F.sum("n").alias("n"))
         .groupBy(*g).agg(
             F.count(F.lit(1)).alias("unique_stops"),
             F.sum("n").alias("total_stop_events"),
@@ -125,7 +149,7 @@ def route_event_counts(
 
 
 def fct_busiest_routes(
-    r: DataFrame, t: DataFrame, st: DataFrame, keys: Sequence[str] = ()
+    r: DataFrame, t: DataFrame, st: DataFrame, keys: Sequence[str] = (), visits: DataFrame | None = None
 ) -> DataFrame:
     """Trips, distinct stops, stop events and events per trip, per route name pair and type.
 
@@ -136,7 +160,7 @@ def fct_busiest_routes(
     k = list(keys)
     g = [*k, *BUSIEST_GROUP]
     groups = r.select(*g).distinct()
-    counts = route_event_counts(r, t, st, k)
+    counts = route_event_counts(r, t, st, k, visits)
     return null_safe_join(groups, counts, g, "left").select(
         *g,
         _zero("total_trips"),
@@ -163,20 +187,22 @@ def stop_times_span_text(st: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def stop_visit_stats(st: DataFrame, t: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def stop_visit_stats(
+    st: DataFrame, t: DataFrame, keys: Sequence[str] = (), visits: DataFrame | None = None
+) -> DataFrame:
     """Per stop id of the stop times: visits, distinct routes, first and last time text.
 
     Visits count (stop time, trip row) combinations, a stop time of an unknown
     trip once. Routes are not checked against the routes table. Counts come
-    from hash aggregation of the stop times joined to trips (first per stop and
-    route, then per stop); the text span from ``stop_times_span_text``.
+    from the ``visits`` (see ``route_visits``), first per stop and route, then
+    per stop; the text span from ``stop_times_span_text``.
     """
     k = list(keys)
+    if visits is None:
+        visits = route_visits(t, st, k, ["route_id"])
     counts = (
-        st.select(*k, "trip_id", "stop_id")
-        .join(t.select(*k, "trip_id", "route_id"), [*k, "trip_id"], "left")
-        .groupBy(*k, "stop_id", "route_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        visits.groupBy(*k, "stop_id", "route_id")
+        .agg(F.sum("n").alias("n"))
         .groupBy(*k, "stop_id")
         .agg(F.sum("n").alias("visits"), F.count("route_id").alias("routes"))
     )
@@ -184,7 +210,7 @@ def stop_visit_stats(st: DataFrame, t: DataFrame, keys: Sequence[str] = ()) -> D
 
 
 def fct_stop_popularity(
-    s: DataFrame, st: DataFrame, t: DataFrame, keys: Sequence[str] = ()
+    s: DataFrame, st: DataFrame, t: DataFrame, keys: Sequence[str] = (), visits: DataFrame | None = None
 ) -> DataFrame:
     """Visits, serving routes, first arrival and last departure per staged stop.
 
@@ -193,7 +219,7 @@ def fct_stop_popularity(
     """
     k = list(keys)
     stops = s.groupBy(*k, *STOP_GROUP).agg(F.count(F.lit(1)).alias("copies"))
-    stats = stop_visit_stats(st, t, k)
+    stats = stop_visit_stats(st, t, k, visits)
     return stops.join(stats, [*k, "stop_id"], "left").select(
         *k,
         *STOP_GROUP,
@@ -208,7 +234,7 @@ DIRECTION_GROUP = ("route_short_name", "route_long_name", "direction_id", "trip_
 
 
 def fct_direction_analysis(
-    t: DataFrame, r: DataFrame, st: DataFrame, keys: Sequence[str] = ()
+    t: DataFrame, r: DataFrame, st: DataFrame, keys: Sequence[str] = (), visits: DataFrame | None = None
 ) -> DataFrame:
     """Trips and distinct stops per route name pair, direction and headsign.
 
@@ -217,15 +243,15 @@ def fct_direction_analysis(
     """
     k = list(keys)
     g = [*k, *DIRECTION_GROUP]
-    trips = (
-        t.where(F.col("direction_id").isNotNull())
-        .select(*k, "trip_id", "route_id", "direction_id", "trip_headsign")
-        .join(r.select(*k, "route_id", "route_short_name", "route_long_name"), [*k, "route_id"], "left")
-    )
+    directed = t.where(F.col("direction_id").isNotNull())
+    names = r.select(*k, "route_id", "route_short_name", "route_long_name")
+    trips = directed.select(*k, "trip_id", *VISIT_GROUP).join(names, [*k, "route_id"], "left")
     trip_counts = trips.groupBy(*g).agg(F.count_distinct("trip_id").alias("total_trips"))
+    if visits is None:
+        visits = route_visits(directed, st, k)
     stop_counts = (
-        st.select(*k, "trip_id", "stop_id")
-        .join(trips.select(*k, "trip_id", *DIRECTION_GROUP), [*k, "trip_id"], "inner")
+        visits.where(F.col("direction_id").isNotNull())
+        .join(names, [*k, "route_id"], "left")
         .select(*g, "stop_id").distinct()
         .groupBy(*g).agg(F.count(F.lit(1)).alias("unique_stops"))
     )

@@ -41,15 +41,17 @@ MART_MODELS = (
     "fct_route_type_summary",
 )
 
+
 def build_marts(views: dict[str, DataFrame], keys: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The six marts from the four staging models."""
+    """The six marts from the four staging models; the stop times are joined to the trips once for four of them."""
     r, s, t, st = (views[m] for m in STAGING_MODELS)
+    visits = marts.route_visits(t, st, keys).checkpoint()
     return {
         "fct_trip_stops": marts.fct_trip_stops(r, s, t, st, keys),
-        "fct_stops_per_route": marts.fct_stops_per_route(r, t, st, keys),
-        "fct_busiest_routes": marts.fct_busiest_routes(r, t, st, keys),
-        "fct_stop_popularity": marts.fct_stop_popularity(s, st, t, keys),
-        "fct_direction_analysis": marts.fct_direction_analysis(t, r, st, keys),
+        "fct_stops_per_route": marts.fct_stops_per_route(r, t, st, keys, visits),
+        "fct_busiest_routes": marts.fct_busiest_routes(r, t, st, keys, visits),
+        "fct_stop_popularity": marts.fct_stop_popularity(s, st, t, keys, visits),
+        "fct_direction_analysis": marts.fct_direction_analysis(t, r, st, keys, visits),
         "fct_route_type_summary": marts.fct_route_type_summary(r, keys),
     }
 
