@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from transitlake.functions import labels, numbers
 from transitlake.functions.nulls import null_if_token
 from transitlake.operators import aggregates, joins, ordering, staging
-from transitlake.plans import checks, deliveries, integrity, marts, timetable, transfers
+from transitlake.plans import checks, deliveries, history, integrity, marts, timetable, transfers
 from transitlake.plans import ingest as loader
 from transitlake.plans import refresh, weekly
 from transitlake.plans.publish import Warehouse, folder_id, publish_tables, publish_view
@@ -378,20 +378,30 @@ def model_test_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- archives and loading ---------------------------------------------------------------------
 
+def _read_now(spark: SparkSession, found: DataFrame) -> DataFrame:
+    """Store what archives hold, so that they are read here, one at a time, and not again by the caller."""
+    path = run_dir(spark, "scans")
+    with zips.single_row_scans(spark):
+        found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def feed_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return zips.manifest(read_archives(spark, folder))
+    return _read_now(spark, zips.manifest(read_archives(spark, folder)))
 
 
 def zip_member_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return zips.member_bytes(read_archives(spark, folder))
+    # Whole members are large as well, so they are stored row by row.
+    with zips.single_row_scans(spark):
+        return zips.member_bytes(read_archives(spark, folder)).checkpoint()
 
 
 def csv_text_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return zips.member_fields(read_archives(spark, folder))
+    return _read_now(spark, zips.member_fields(read_archives(spark, folder)))
 
 
 def missing_member_skip(spark: SparkSession, folder: str) -> DataFrame:
-    entries = zips.manifest(read_archives(spark, folder))
+    entries = feed_manifest(spark, folder)
     readable = entries.where("is_valid").select("archive_id").distinct()
     expected = readable.select(
         "archive_id",
@@ -421,20 +431,14 @@ def _wanted_long(records: DataFrame, value) -> DataFrame:
 
 
 def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
-    records = zips.member_records(read_archives(spark, folder))
-    return _wanted_long(records, lambda c: c)
+    return _wanted_long(_read_now(spark, zips.member_records(read_archives(spark, folder))), lambda c: c)
 
 
 def null_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    records = zips.member_records(read_archives(spark, folder))
-    return _wanted_long(records, null_if_token).select(
+    return _wanted_long(_read_now(spark, zips.member_records(read_archives(spark, folder))), null_if_token).select(
         "archive_id", "member", "record_no", "column_name", "value")
 
 
-def _staged(spark, folder) -> DataFrame:
-    return loader.clean_records(zips.member_records(read_archives(spark, folder)))
-
-
 def _decoded_once(spark, folder, build) -> DataFrame:
     """``build(archives, records)`` over cleaned records that are decoded and staged once, for results that read them repeatedly."""
     archives, path = read_archives(spark, folder), run_dir(spark, "staging")
@@ -444,7 +448,7 @@ def _decoded_once(spark, folder, build) -> DataFrame:
 
 
 def drop_empty_rows(spark: SparkSession, folder: str) -> DataFrame:
-    stats = loader.member_stats(_staged(spark, folder))
+    stats = _decoded_once(spark, folder, lambda _, staged: loader.member_stats(staged))
     member_of = F.create_map(*[x for t, m in TABLE_MEMBERS.items() for x in (F.lit(t), F.lit(m))])
     return stats.select(
         "archive_id", member_of[F.col("table_name")].alias("member"), "records", "kept_records")
@@ -526,6 +530,12 @@ def feed_changes(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, lambda archives, staged: deliveries.feed_changes(loader.load_report(archives, staged).checkpoint(), staged))
 
 
+def timetable_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every route, stop, trip and trip timetable, after applying deliveries not applied before."""
+    return history.timetable_history(
+        spark, read_archives(spark, folder), Warehouse.for_folder(spark, folder, "history"), run_dir(spark, "staging"))
+
+
 def trips_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Trips that run on each date in every feed, by the latest service calendar it delivered."""
     services = deliveries.service_dates(read_archives(spark, folder))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from transitlake.functions.nulls import null_if_token
 from transitlake.plans.ingest import STATUS_LOADED, typed_rows
 from transitlake.schemas import RAW_TABLES, TYPED_COLUMNS, WANTED_COLUMNS
-from transitlake.sources.archives import VALUE_COLUMNS, manifest, member_fields
+from transitlake.sources.archives import VALUE_COLUMNS, manifest, member_fields, single_row_scans
 
 # What a table's rows describe: a trip's stop times together are its timetable.
 ITEM_IDS = {"routes": "route_id", "stops": "stop_id", "trips": "trip_id", "stop_times": "trip_id"}
@@ -19,7 +19,7 @@ CALENDAR = "calendar.txt"
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
-def _comparable_rows(staged: DataFrame, table: str) -> DataFrame:
+def comparable_rows(staged: DataFrame, table: str) -> DataFrame:
     """Typed rows of one table as (archive_id, table_name, item, c1..c5), equal where the rows are equal."""
     values = []
     for i, column in enumerate(VALUE_COLUMNS):
@@ -48,7 +48,7 @@ def feed_changes(report: DataFrame, staged: DataFrame) -> DataFrame:
         F.lag("archive_id").over(deliveries).alias("previous_archive_id"),
         F.lead("archive_id").over(deliveries).alias("next_archive_id"),
     )
-    rows = reduce(DataFrame.unionByName, [_comparable_rows(staged, table) for table in RAW_TABLES])
+    rows = reduce(DataFrame.unionByName, [comparable_rows(staged, table) for table in RAW_TABLES])
     sides = rows.join(loads.select("table_name", "archive_id", "next_archive_id"), ["table_name", "archive_id"]).select(
         "table_name", "item", *VALUE_COLUMNS,
         F.inline(F.array(
@@ -86,6 +86,10 @@ def service_dates(archives: DataFrame) -> DataFrame:
         archives.select("archive_id", "feed_name", "received_at").join(holders, "archive_id", "left_semi")
         .groupBy("feed_name").agg(F.max_by("archive_id", F.struct("received_at", "archive_id")).alias("archive_id"))
     )
+    with single_row_scans(archives.sparkSession):
+        latest = latest.checkpoint()
+    # One short row per feed; only the calendars of these archives are read.
+    chosen = archives.join(F.broadcast(latest.select("archive_id")), "archive_id", "left_semi")
 
     def value(name: str):
         return F.max(F.when(F.col("field") == name, null_if_token(F.col("value"))))
@@ -93,8 +97,10 @@ def service_dates(archives: DataFrame) -> DataFrame:
     def day(name: str):
         return F.when(value(name).rlike(r"^[0-9]{8}$"), F.try_to_timestamp(value(name), F.lit("yyyyMMdd")).cast("date"))
 
+    with single_row_scans(archives.sparkSession):
+        fields = member_fields(chosen, (CALENDAR,)).checkpoint()
     lines = (
-        member_fields(archives, (CALENDAR,)).join(latest, "archive_id")
+        fields.join(latest, "archive_id")
         .groupBy("feed_name", "record_no")
         .agg(value("service_id").alias("service_id"), day("start_date").alias("first"), day("end_date").alias("last"),
              F.array(*[F.coalesce(value(name) == "1", F.lit(False)) for name in WEEKDAYS]).alias("runs"))
