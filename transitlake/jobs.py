@@ -17,6 +17,8 @@ from transitlake.functions import labels, numbers
 from transitlake.functions.nulls import null_if_token
 from transitlake.operators import aggregates, joins, ordering, staging
 from transitlake.plans import checks, deliveries, history, integrity, marts, timetable, transfers
+from transitlake.plans import connections as interchange
+from transitlake.plans import patterns, rollup
 from transitlake.plans import ingest as loader
 from transitlake.plans import refresh, weekly
 from transitlake.plans.publish import Warehouse, folder_id, publish_tables, publish_view
@@ -296,6 +298,21 @@ def walking_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return transfers.walking_transfers(read_raw(spark, folder, "stops"))
 
 
+def connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals of each route at each stop that meet a departure of another route 2 to 8 minutes later."""
+    return interchange.connections(_t(spark, folder), _st(spark, folder))
+
+
+def service_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and stops per route, direction, service and hour, with every subtotal."""
+    return rollup.service_rollup(_t(spark, folder), _st(spark, folder))
+
+
+def route_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """The stop sequences of each route and direction, and how each differs from the main one."""
+    return patterns.route_patterns(_t(spark, folder), _st(spark, folder))
+
+
 # -- quality checks -----------------------------------------------------------------------
 
 def test_not_null(spark: SparkSession, folder: str) -> DataFrame:
