@@ -29,6 +29,11 @@ def clock_seconds(col: Column) -> Column:
     )
 
 
+def clock_hour(at: Column) -> Column:
+    """The start of the clock hour that holds a timestamp without time zone."""
+    return at - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(at), F.extract(F.lit("SECOND"), at))
+
+
 def clock_text(seconds: Column) -> Column:
     """Seconds as zero-padded ``HH:MM:SS`` (hours may pass 24 and exceed two digits)."""
     hours = F.floor(seconds / 3600)

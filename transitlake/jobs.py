@@ -19,6 +19,7 @@ from transitlake.operators import aggregates, joins, ordering, staging
 from transitlake.plans import checks, deliveries, history, integrity, marts, timetable, transfers
 from transitlake.plans import connections as interchange
 from transitlake.plans import patterns, rollup
+from transitlake.plans import same_stops as likeness
 from transitlake.plans import ingest as loader
 from transitlake.plans import refresh, weekly
 from transitlake.plans.publish import Warehouse, folder_id, publish_tables, publish_view
@@ -559,6 +560,21 @@ def trips_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.trips_per_day(_ingest(spark, folder).raw_table("trips"), services)
 
 
+def dated_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """The departure board of every feed, stored by date so that one date is read without the others."""
+    archives = read_archives(spark, folder)
+    result = _ingest(spark, folder)
+    board = deliveries.dated_departures(result.raw_table("trips"), result.raw_table("stop_times"), deliveries.service_dates(archives))
+    # Each date in few files; a date too large for one task is split.
+    stored = result.warehouse.publish_table(board.hint("rebalance", "departs_on"), "dated_departures", ["departs_on"])
+    return stored.drop("departs_on")
+
+
+def same_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops that different feeds list under nearly the same name."""
+    return likeness.same_stops(_ingest(spark, folder).raw_table("stops"))
+
+
 def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Take in deliveries not yet seen in this folder; a later call goes on where the last one stopped."""
     stream = FeedStream(spark, f"{shared_dir(spark)}/transitlake/feed_stream/{folder_id(folder)}")

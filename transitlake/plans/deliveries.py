@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlake.functions.clock import clock_seconds
 from transitlake.functions.nulls import null_if_token
 from transitlake.plans.ingest import STATUS_LOADED, typed_rows
 from transitlake.schemas import RAW_TABLES, TYPED_COLUMNS, WANTED_COLUMNS
@@ -127,3 +128,39 @@ def trips_per_day(trips: DataFrame, services: DataFrame) -> DataFrame:
         .select("feed_name", "services", "service_date", "n").distinct()
         .groupBy("feed_name", "service_date").agg(F.sum("n").alias("trips"))
     )
+
+
+# The calendar of timestamps ends before any date this many days ahead.
+LAST_DAY = 100_000_000
+
+
+def dated_departures(trips: DataFrame, stop_times: DataFrame, services: DataFrame) -> DataFrame:
+    """Every departure by real date and time: a trip leaves on each date that one of its services runs.
+
+    Times count from midnight of the service date, so 25:10:00 leaves on the
+    next date. ``departs_on`` is the date of ``departs_at``. Dates and times
+    travel as one short list per trip and per stop of a trip; repeats vanish
+    there, and the board is spread out last, without shuffling it.
+    """
+    dates = services.groupBy("feed_name", "service_id").agg(F.collect_set("service_date").alias("dates"))
+    running = (
+        trips.where("trip_id is not null").select("feed_name", "trip_id", "route_id", "trip_headsign", "service_id").distinct()
+        .join(dates, ["feed_name", "service_id"]).groupBy("feed_name", "trip_id", "route_id", "trip_headsign")
+        .agg(F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"))
+    )
+    second = clock_seconds(F.col("departure_time"))
+    calls = (
+        stop_times.where("trip_id is not null and stop_id is not null")
+        .select("feed_name", "trip_id", "stop_id", (second % 86400).alias("second"), F.floor(second / 86400).alias("days_on"))
+        .where(F.col("days_on") < LAST_DAY)
+        .groupBy("feed_name", "trip_id", "stop_id", "second").agg(F.collect_set(F.col("days_on").cast("int")).alias("days_on"))
+    )
+    departs_on = F.array_distinct(F.flatten(F.transform(
+        "days_on", lambda n: F.transform("dates", lambda date: F.date_add(date, n)))))
+    time = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("second").cast("decimal(18,6)"))
+    return (
+        calls.join(running, ["feed_name", "trip_id"])
+        .select("feed_name", "stop_id", "second", "trip_id", "route_id", "trip_headsign", F.explode(departs_on).alias("departs_on"))
+        .select("feed_name", "stop_id", (F.col("departs_on").cast("timestamp_ntz") + time).alias("departs_at"),
+                "trip_id", "route_id", "trip_headsign", "departs_on")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.functions.clock import clock_seconds
+from transitlake.functions.clock import clock_hour, clock_seconds
 
 DAY = 86_400
 
@@ -48,3 +48,39 @@ def reports_to_calls(reports: DataFrame, stop_times: DataFrame) -> DataFrame:
     return matched.select(
         "report_id", "reported_at", "trip_id", "delay_s", F.col("last.call.stop_id").alias("stop_id"),
         F.col("last.call.stop_sequence").alias("stop_sequence"), (day + since).alias("due_at"))
+
+
+# Size of a stored summary: its quantiles are off by less than 1% of the reports.
+SUMMARY_SIZE = 1000
+
+
+def hourly_summaries(reports: DataFrame, trips: DataFrame) -> DataFrame:
+    """(route_id, hour_start, reports, summary): one small quantile sketch of the delays per route and clock hour.
+
+    Equal reports are one. A report belongs to every route its trip has, or to
+    the NULL route if the trip is unknown.
+    """
+    routes = trips.where("trip_id is not null").select("trip_id", "route_id").distinct()
+    return (
+        reports.select("report_id", "reported_at", "trip_id", "delay_s").distinct().join(routes, "trip_id", "left")
+        .groupBy("route_id", clock_hour(F.col("reported_at")).alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("reports"), F.kll_sketch_agg_double("delay_s", SUMMARY_SIZE).alias("summary"))
+    )
+
+
+def delay_percentiles(summaries: DataFrame) -> DataFrame:
+    """Median and 95th percentile of the delays per route, for every hour and every day.
+
+    Only the stored summaries are read, and those of a day are merged, so the
+    reports behind them need not be kept. An hour may have several summaries,
+    as where its reports were summarised in parts.
+    """
+    day = F.col("hour_start").cast("date").cast("timestamp_ntz")
+    periods = F.inline(F.array(
+        F.struct(F.lit("hour").alias("period"), F.col("hour_start").alias("period_start")),
+        F.struct(F.lit("day").alias("period"), day.alias("period_start"))))
+    merged = summaries.select("route_id", "reports", "summary", periods).groupBy("route_id", "period", "period_start").agg(
+        F.sum("reports").alias("reports"), F.kll_merge_agg_double("summary", SUMMARY_SIZE).alias("summary"))
+    quantile = lambda q: F.kll_sketch_get_quantile_double("summary", F.lit(q))
+    return merged.select(
+        "route_id", "period", "period_start", "reports", quantile(0.5).alias("median_delay_s"), quantile(0.95).alias("p95_delay_s"))

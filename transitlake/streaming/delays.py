@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.functions.clock import clock_hour
+
 REPORT_COLUMNS = ("report_id", "reported_at", "trip_id", "delay_s")
 
 
@@ -35,11 +37,9 @@ def delays_by_hour(reports: DataFrame, trips: DataFrame) -> DataFrame:
     or to the NULL route if the trip is unknown. Reports are summed per trip and
     hour before they meet the routes.
     """
-    at = F.col("reported_at")
-    hour = at - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(at), F.extract(F.lit("SECOND"), at))
     per_trip = (
         reports.select(*REPORT_COLUMNS).distinct()
-        .groupBy("trip_id", hour.alias("hour_start"))
+        .groupBy("trip_id", clock_hour(F.col("reported_at")).alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("delay_s").alias("total"), F.max("delay_s").alias("longest"))
     )
     routes = trips.where("trip_id is not null").select("trip_id", "route_id").distinct()
