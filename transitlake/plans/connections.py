@@ -35,9 +35,10 @@ def connections(t: DataFrame, st: DataFrame, shortest_s: int = 120, longest_s: i
 
     def soon(*keys: str):
         # Shifted, so that adding the wait to the largest readable time does not overflow.
-        order = F.col("second") - F.lit(2**62)
-        return F.coalesce(F.sum("departs").over(
-            Window.partitionBy(*keys).orderBy(order).rangeBetween(shortest_s, longest_s)), F.lit(0))
+        ordered = Window.partitionBy(*keys).orderBy(F.col("second") - F.lit(2**62))
+        # The difference of two running totals; a total only grows, so each row is added once.
+        until = lambda wait: F.sum("departs").over(ordered.rangeBetween(Window.unboundedPreceding, wait))
+        return until(longest_s) - F.coalesce(until(shortest_s - 1), F.lit(0))
 
     of_stop = (
         by_route.groupBy("stop_id", "service_id", "second").agg(F.sum("departs").alias("departs"))
