@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from transitlake.functions import labels, numbers
 from transitlake.functions.nulls import null_if_token
 from transitlake.operators import aggregates, joins, ordering, staging
-from transitlake.plans import checks, deliveries, history, integrity, marts, timetable, transfers
+from transitlake.plans import checks, cleaning, deliveries, history, integrity, marts, timetable, transfers, vehicles
 from transitlake.plans import connections as interchange
 from transitlake.plans import patterns, rollup
 from transitlake.plans import same_stops as likeness
@@ -290,6 +290,11 @@ def peak_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.peak_vehicles(_t(spark, folder), _st(spark, folder))
 
 
+def vehicle_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicle of each trip, where vehicles drive on from the stop at which they arrived."""
+    return vehicles.vehicle_runs(_t(spark, folder), _st(spark, folder))
+
+
 def earliest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.earliest_arrivals(_t(spark, folder), _st(spark, folder))
 
@@ -316,6 +321,12 @@ def route_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- quality checks -----------------------------------------------------------------------
 
+def clean_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows by what became of them; those fit for the models and all others are stored apart."""
+    raw = {table: read_raw(spark, folder, table) for table in RAW_TABLES}
+    return cleaning.clean_network(Warehouse.for_folder(spark, folder, "network"), raw)
+
+
 def test_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return _t(spark, folder).where(F.col("route_id").isNull())
 
