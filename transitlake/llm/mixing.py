@@ -6,8 +6,10 @@ keys, scaled by the documents' quality weights, are smallest (the sampling of
 Efraimidis and Spirakis): a document of weight w gets the key -ln(u) / w.
 
 Filling a budget needs running totals in key order. A source may hold a third
-of all documents, so its keys are first counted in slices: only the slice in
-which the budget runs out is ordered row by row.
+of all documents, so its keys are first counted in slices, then the slice in
+which the budget runs out is cut again, and only the last cut is ordered row by
+row. Slices are equally wide on a logarithmic scale: whatever the weights of a
+source's documents, none of them holds more than a small share.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 from transitlake.llm.batches import WORD
 
 MAX_REPEATS = 3
-# Slices per source; each holds that fraction of the source's documents on average.
-SLICES = 1 << 16
+# Slices for each doubling of the key, first of the whole source, then of the slice in question.
+# A slice holds at most about a quarter of 1 / SLICES of a source, a cut of it that of 1 / CUTS.
+SLICES = 1 << 8
+CUTS = 1 << 17
 # One short row per source; beyond this many, Spark joins them by a shuffle.
 BROADCAST_SOURCES = 100_000
 
@@ -84,10 +88,8 @@ def mix(df: DataFrame, source: str, size: str, weight: str, identity: list[str],
     base = df.select(*[c for c in df.columns if c.lower() not in new])
     rows = base.withColumns({"_size": F.coalesce(F.col(size).cast("long"), F.lit(0)),
                              "_key": sampling_key([F.col(c) for c in identity], F.coalesce(F.col(weight), F.lit(1.0)), seed)})
-    # exp(-key) lies in (0, 1], so equal steps of it slice every source alike. That of a large key rounds away.
-    in_slice = F.least(F.floor((F.lit(1.0) - F.exp(-F.col("_key"))) * SLICES), F.lit(SLICES - 1))
     # Read three times below, so the small columns are written once.
-    keys = rows.select(F.col(source).alias("source"), "_key", "_size", in_slice.alias("_slice")).checkpoint()
+    keys = rows.select(F.col(source).alias("source"), "_key", "_size", _slice(SLICES)).checkpoint()
     budget = _budgets(keys, cycle, max_repeats).checkpoint()
     if budget.count() <= BROADCAST_SOURCES:
         budget = F.broadcast(budget)
@@ -98,32 +100,57 @@ def mix(df: DataFrame, source: str, size: str, weight: str, identity: list[str],
             .drop("_size", "_key", "_source", "_epochs", "_last_key"))
 
 
+def _slice(steps: int) -> Column:
+    """The slice of a row's key, where ``steps`` slices double the key; a key of zero is in the first."""
+    return F.floor(F.log2(F.greatest(F.col("_key"), F.lit(2.0**-60))) * steps).alias("_slice")
+
+
+def _slice_sums(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("source", "_slice").agg(F.sum("_size").alias("_words"), F.max("_key").alias("_top"))
+
+
+def _cut(slices: DataFrame, budget: DataFrame) -> DataFrame:
+    """Per source: the slice in which its budget runs out, and the words and the last key before it.
+
+    ``budget`` has _source, _rest (words still wanted) and what lies before
+    all of ``slices``: _before and _last_before.
+    """
+    in_order = Window.partitionBy("source").orderBy("_slice")
+    words = F.sum("_words").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    top = F.max("_top").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (slices.withColumns({"_sum": words, "_below": top})
+            .join(budget, F.col("source").eqNullSafe(F.col("_source")))
+            .filter(F.col("_before") + F.col("_sum") > F.col("_rest"))
+            .groupBy("_source", "_rest")
+            .agg(F.min(F.struct("_slice", (F.col("_before") + F.col("_sum") - F.col("_words")).alias("_before"),
+                                F.coalesce("_below", "_last_before").alias("_last_before"))).alias("_cut"))
+            .select("_source", "_rest", F.col("_cut._slice").alias("_cut_slice"), "_cut._before", "_cut._last_before"))
+
+
+def _within(keys: DataFrame, cut: DataFrame) -> DataFrame:
+    """The rows of ``keys`` in the slices of ``cut``, with the columns of both."""
+    return keys.join(cut, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_cut_slice")))
+
+
 def _budgets(keys: DataFrame, cycle: tuple[float, ...], max_repeats: float) -> DataFrame:
     """Per source: size, target, complete epochs and the last key taken once more."""
-    slices = keys.groupBy("source", "_slice").agg(F.sum("_size").alias("_words"))
+    slices = _slice_sums(keys)
     sizes = slices.groupBy("source").agg(F.sum("_words").alias("source_size"))
     empty = F.col("source_size") == 0
     wanted = (targets(source_weights(sizes, cycle), max_repeats)
               .withColumn("_epochs", F.when(empty, 0).otherwise(F.floor(F.col("target") / F.col("source_size"))))
               .select(F.col("source").alias("_source"), "source_size", "target", "_epochs",
                       (F.col("target") - F.col("_epochs") * F.col("source_size")).alias("_rest")))
-    same_source = F.col("source").eqNullSafe(F.col("_source"))
 
-    # The slice in which the rest of the budget runs out, and the words before it.
-    so_far = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cut = (slices.withColumn("_through", F.sum("_words").over(so_far)).join(wanted, same_source)
-           .filter(F.col("_through") > F.col("_rest"))
-           .groupBy("_source", "_rest")
-           .agg(F.min(F.struct("_slice", (F.col("_through") - F.col("_words")).alias("before"))).alias("_cut"))
-           .select("_source", "_rest", F.col("_cut._slice").alias("_cut_slice"), "_cut.before"))
+    start = wanted.select("_source", "_rest", F.lit(0).cast("long").alias("_before"), F.lit(None).cast("double").alias("_last_before"))
+    first = _cut(slices, start).checkpoint()
+    inside = _within(keys, first).select("source", "_key", "_size", _slice(CUTS)).checkpoint()
+    second = _cut(_slice_sums(inside), first.drop("_cut_slice"))
 
-    # Within it, a document is taken if more than half of it fits.
+    # Within the last cut, a document is taken if more than half of it fits; if none does, the sample ends before it.
     by_key = Window.partitionBy("source").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = keys.join(cut, same_source & (F.col("_slice") == F.col("_cut_slice")))
-    fits = F.col("before") + F.sum("_size").over(by_key) - F.col("_size") / 2 < F.col("_rest")
-    last = (inside.withColumn("_fits", fits).groupBy("_source", "_cut_slice")
-            .agg(F.max(F.when(F.col("_fits"), F.col("_key"))).alias("_last_in_cut")))
-    # Without a fitting document the sample ends with the slice before.
-    slice_start = -F.log(F.lit(1.0) - F.col("_cut_slice") / SLICES)
-    ends = last.select(F.col("_source").alias("_s"), F.coalesce("_last_in_cut", slice_start).alias("_last_key"))
+    fits = F.col("_before") + F.sum("_size").over(by_key) - F.col("_size") / 2 < F.col("_rest")
+    ends = (_within(inside, second).withColumn("_fits", fits).groupBy(F.col("_source").alias("_s"), "_last_before")
+            .agg(F.max(F.when(F.col("_fits"), F.col("_key"))).alias("_last_fit"))
+            .select("_s", F.coalesce("_last_fit", "_last_before").alias("_last_key")))
     return wanted.join(ends, F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s", "_rest")
