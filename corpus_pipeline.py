@@ -7,7 +7,7 @@ executor costs only the stage at work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm import bpe, mixing, queries, repetition, simhash, toxicity
@@ -103,3 +103,17 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
         stage(spark, docs, folder).write.parquet(f"{root}/{name}")
         docs = spark.read.parquet(f"{root}/{name}")
     return docs
+
+
+def token_budget(corpus: DataFrame) -> DataFrame:
+    """What an encoded corpus holds per language and source: documents, copies, tokens and the share of all tokens."""
+    counts = corpus.groupBy("lang", "source").agg(
+        F.count_distinct("doc_id").alias("documents"), F.count(F.lit(1)).alias("copies"), F.sum("n_tokens").alias("tokens"))
+    # One short row per language and source is left by now.
+    share = F.try_divide("tokens", F.sum("tokens").over(Window.partitionBy()))
+    return counts.withColumn("share", F.coalesce(share, F.lit(0.0)))
+
+
+def token_budget_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare the corpus in ``folder`` and count its tokens per language and source, to check the mix before training."""
+    return token_budget(run(spark, folder))
