@@ -70,3 +70,14 @@ def test_marts_share_one_join_of_stop_times_to_trips(spark):
     assert len(scans) == 1
     above = [line for line in lines[: scans[0]] if "Aggregate" in line or "Exchange" in line]
     assert "HashAggregate(keys=[trip_id" in above[-1]
+
+
+def test_rollup_copies_ids_for_each_subset_of_the_line_only(spark):
+    """The hours of an id travel together, so subtotals with and without them need no copies of their own."""
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        text = plan_text(jobs.service_rollup(spark, table_folder("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    copies = [line.split("Expand [", 1)[1].split("]], [")[0].count("], [") + 1 for line in text.splitlines() if "Expand [" in line]
+    assert copies == [8]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -14,6 +15,7 @@ from tables import raw_tables
 from transitlake import jobs
 from transitlake.operators import staging
 from transitlake.plans import timetable
+from transitlake.plans.rollup import service_rollup
 
 FOLDERS = ("sf0.001", "odd")
 
@@ -179,3 +181,24 @@ def test_made_up_odd_calls(spark):
     nothing = st.limit(0)
     same(timetable.fill_stop_times(nothing), [])
     same(timetable.earliest_arrivals(t, nothing, "x", 60), [("x", 60)])
+
+
+def test_rollup_counts_hours_of_any_size(spark):
+    """Made-up calls: before and after the 63rd hour, without a readable time, and of a trip on two lines."""
+    times = [("a", "1:00:00", None, "x", 1), ("a", "62:00:00", None, "y", 2), ("a", "63:00:00", None, "x", 3), ("a", None, "odd", "x", 4),
+             ("b", None, "130:00:00", "x", 1), ("b", "2000000000000:00:00", None, "y", 2)]
+    lines = [("r", "WKDY", "a", None, "0"), ("s", "WKDY", "a", None, None), ("r", None, "b", None, "0")]
+    tables = raw_tables(spark, trips=lines, stop_times=times)
+    ids = defaultdict(lambda: (set(), set()))
+    for trip, arrival, departure, stop, _ in times:
+        at = seconds(arrival) if seconds(arrival) is not None else seconds(departure)
+        for route, service, listed, _, direction in lines:
+            call = {"route_id": route, "direction_id": direction, "service_id": service, "hour": None if at is None else at // 3600}
+            for chosen in product((True, False), repeat=4):
+                names = [name for name, used in zip(call, chosen) if used]
+                if listed == trip:
+                    trips, stops = ids[(",".join(names), *[call[n] if n in names else None for n in call])]
+                    trips.add(trip)
+                    stops.add(stop)
+    expected = [(*group, len(trips), len(stops)) for group, (trips, stops) in ids.items()]
+    same(service_rollup(staging.stg_trips(tables.trips), staging.stg_stop_times(tables.stop_times)), expected)
