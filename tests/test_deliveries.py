@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import zipfile
 from collections import defaultdict
 from datetime import date, timedelta
@@ -68,6 +69,14 @@ def test_changes_of_made_up_loads(spark, scratch):
     assert sorted(tuple(r)[2:] for r in rows) == [(0, None, 2, 0, 0, 0), (1, 0, 1, 0, 0, 2), (2, 1, 0, 3, 0, 0), (3, 2, 1, 0, 0, 0)]
 
 
+def test_comparing_loads_holds_no_texts_but_ids(spark, scratch):
+    archives = archives_df(spark, [(0, "city", zip_bytes({"stops.txt": "stop_id,stop_name\n1,A\n"}))])
+    staged = stage_records(archives, f"{scratch}/staged")
+    plan = feed_changes(load_report(archives, staged), staged)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)
+    assert keys and not any(re.search(r"\bc\d#", k) for k in keys)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_trips_per_day_of_stored_archives(spark, folder):
     path = table_folder(folder)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitlake.plans.deliveries import comparable_rows
+from transitlake.plans.deliveries import CHECKSUM, comparable_rows, item_checksums
 from transitlake.plans.ingest import STATUS_LOADED, load_report, stage_records
 from transitlake.plans.publish import Warehouse
 from transitlake.schemas import RAW_TABLES
@@ -26,14 +26,6 @@ STATE = "timetable_history"
 VERSION_ROWS = "timetable_version_rows"
 TABLE = ["feed_name", "table_name"]
 VERSION = [*TABLE, "item_id", "first_archive_id", "last_archive_id", "valid_from", "valid_to"]
-CHECKSUM = ["sum_a", "sum_b"]
-
-
-def item_checksums(rows: DataFrame) -> DataFrame:
-    """(archive_id, table_name, item_id, sum_a, sum_b): two checksums over each item's distinct rows."""
-    line = lambda seed: F.bit_xor(F.xxhash64(F.lit(seed), *VALUE_COLUMNS, *[F.col(c).isNull() for c in VALUE_COLUMNS]))
-    return rows.distinct().groupBy("archive_id", "table_name", F.col("item").alias("item_id")).agg(
-        line(1).alias("sum_a"), line(2).alias("sum_b"))
 
 
 def continue_history(held: DataFrame | None, report: DataFrame, checksums: DataFrame) -> DataFrame:
