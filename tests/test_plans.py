@@ -7,7 +7,7 @@ import pytest
 from conftest import table_folder
 from transitlake import jobs
 from transitlake.operators import staging
-from transitlake.plans import marts, refresh
+from transitlake.plans import marts, refresh, timetable
 from transitlake.sources.tables import read_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -81,3 +81,27 @@ def test_rollup_copies_ids_for_each_subset_of_the_line_only(spark):
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     copies = [line.split("Expand [", 1)[1].split("]], [")[0].count("], [") + 1 for line in text.splitlines() if "Expand [" in line]
     assert copies == [8]
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Plans as for tables of which none is small enough to send to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def staged(spark, folder):
+    return (staging.stg_trips(read_raw(spark, table_folder(folder), "trips")),
+            staging.stg_stop_times(read_raw(spark, table_folder(folder), "stop_times")))
+
+
+def test_steps_of_a_journey_do_not_shuffle_the_calls(spark, no_broadcasts, monkeypatch):
+    t, st = staged(spark, "sf0.001")
+    steps, checkpoint = [], type(st).checkpoint
+    monkeypatch.setattr(type(st), "checkpoint", lambda df, *args: steps.append(plan_text(df)) or checkpoint(df, *args))
+    timetable.earliest_arrivals(t, st)
+    assert len(steps) > 1
+    # The first step looks up one stop only, the origin.
+    for text in steps[1:]:
+        assert text.count("Bucketed: true") == 2 and "arrival_time" not in text

@@ -16,10 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.clock import clock_seconds
+from transitlake.session import new_run_id, remove_own_folder, run_dir, task_count
 
 # What can be wrong with a call, in the order the report explains them.
 RULES = ("single_call", "no_sequence", "repeated_sequence", "untimed_end", "departs_early", "goes_back")
 
+# In how many parts the departures from each stop are stored, so that no busy stop fills one task.
+STOP_PARTS = 16
+
 
 def timetable_calls(st: DataFrame) -> DataFrame:
     """The distinct calls: trip_id, stop_id, stop_sequence, arrival_s and departure_s."""
@@ -181,32 +185,62 @@ def earliest_arrivals(
     """(stop_id, arrival_s): when each stop can be reached from ``origin``, leaving at ``start_s`` or later.
 
     Each step rides once more from the stops that the last step reached
-    earlier than before, on the trips that call there, and ends when none
-    improves. Only the count of improved stops comes back to the driver; the
-    arrivals are checkpointed at every step, so plans stay short and a lost
-    executor costs one step.
+    earlier than before, and ends when none improves. A call is boarded in one
+    step only: a departure that could be caught before leads nowhere new. The
+    calls are stored twice, bucketed by trip and by stop, so a step shuffles
+    just the boardings and the stops. Only whether any stop improved comes back
+    to the driver; the arrivals are checkpointed at every step, so plans stay
+    short and a lost executor costs one step.
     """
+    spark = st.sparkSession
+    buckets = task_count(spark, st.count())
+    stored = []
+
+    def bucketed(rows: DataFrame, *keys: str) -> DataFrame:
+        name, path = f"calls_{new_run_id().replace('-', '_')}", run_dir(spark, "calls")
+        stored.append((name, path))
+        rows.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(name)
+        return spark.table(name)
+
     trips = t.where(F.col("service_id") == service).select("trip_id")
-    calls = (
-        timetable_calls(st.where("stop_sequence is not null")).join(trips, "trip_id", "left_semi")
-        .withColumn("at", F.col("stop_sequence").cast("long")).drop("stop_sequence")
-        .checkpoint()
-    )
+    timed = st.where("stop_sequence is not null").repartition(buckets, "trip_id")
+    try:
+        calls = bucketed(
+            timetable_calls(timed).join(trips, "trip_id", "left_semi")
+            .withColumn("at", F.col("stop_sequence").cast("long")).drop("stop_sequence"), "trip_id")
+        # A busy stop is split by trips, each part with its own copy of the stop's arrival.
+        departures = bucketed(
+            calls.where("departure_s is not null")
+            .select("stop_id", F.pmod(F.xxhash64("trip_id"), F.lit(STOP_PARTS)).alias("part"), "trip_id", "at", "departure_s")
+            .repartition(buckets, "stop_id", "part"), "stop_id", "part")
+        return _ride_on(calls, departures, origin, start_s)
+    finally:
+        for name, path in stored:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            remove_own_folder(spark, path)
+
+
+def _ride_on(calls: DataFrame, departures: DataFrame, origin: str, start_s: int) -> DataFrame:
+    """The earliest arrivals by the stored calls of a service and their departures by stop and part."""
     reached = calls.sparkSession.range(1).select(F.lit(origin).alias("stop_id"), F.lit(start_s).cast("long").alias("arrival_s"))
-    improved = reached
-    earlier_calls = Window.partitionBy("trip_id").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    improved = reached.withColumn("before_s", F.lit(None).cast("long"))
+    earlier_calls = Window.partitionBy("trip_id").orderBy("from_at").rangeBetween(Window.unboundedPreceding, -1)
     while not improved.isEmpty():
-        here = improved.select("stop_id", F.col("arrival_s").alias("here_s"))
-        boarded = calls.join(here, "stop_id").where("departure_s >= here_s").select("trip_id").distinct()
+        here = improved.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(STOP_PARTS - 1).cast("long"))))
+        boarded = (
+            departures.join(here, ["stop_id", "part"])
+            .where((F.col("departure_s") >= F.col("arrival_s")) & ~_yes(F.col("departure_s") >= F.col("before_s")))
+            .select("trip_id", F.col("at").alias("from_at"), F.col("departure_s").alias("from_s"))
+            # Who boards later on the way gets no further, unless the trip leaves there at an earlier time.
+            .withColumn("_sooner", F.min("from_s").over(earlier_calls)).where(~_yes(F.col("from_s") >= F.col("_sooner")))
+        )
         rides = (
-            calls.join(boarded, "trip_id", "left_semi").join(here, "stop_id", "left")
-            .withColumn("boarded_s", F.min(F.when(F.col("departure_s") >= F.col("here_s"), F.col("departure_s"))).over(earlier_calls))
-            .where("arrival_s >= boarded_s")
+            calls.join(boarded, "trip_id").where("at > from_at and arrival_s >= from_s")
             .groupBy("stop_id").agg(F.min("arrival_s").alias("ride_s"))
         )
         merged = reached.join(rides, "stop_id", "full").select(
-            "stop_id", F.least("arrival_s", "ride_s").alias("arrival_s"),
+            "stop_id", F.least("arrival_s", "ride_s").alias("arrival_s"), F.col("arrival_s").alias("before_s"),
             _yes(F.col("ride_s") < F.coalesce("arrival_s", F.col("ride_s") + 1)).alias("better"),
         ).checkpoint()
-        reached, improved = merged.drop("better"), merged.where("better").drop("better")
+        reached, improved = merged.select("stop_id", "arrival_s"), merged.where("better").drop("better")
     return reached

@@ -7,6 +7,7 @@ survives the loss of any of them, unlike a machine-local temporary folder.
 
 from __future__ import annotations
 
+import math
 import uuid
 from datetime import datetime, timezone
 
@@ -41,6 +42,15 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
 }
 
+# Rows that one task is to sort or group at most. Adaptive execution joins small shuffle partitions by their
+# compressed size, and repetitive rows take many times that size in memory.
+ROWS_PER_TASK = 500_000
+
+
+def task_count(spark: SparkSession, rows: int = 0) -> int:
+    """In how many partitions to deal out ``rows`` rows, so that the memory of a task does not grow with them."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_TASK))
+
 
 def apply_recommended_conf(spark: SparkSession, cluster: bool = False) -> None:
     """Set the runtime SQL settings above on an existing session (``cluster`` adds CLUSTER_CONF)."""
