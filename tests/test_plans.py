@@ -7,7 +7,7 @@ import pytest
 from conftest import table_folder
 from transitlake import jobs
 from transitlake.operators import staging
-from transitlake.plans import marts, refresh, timetable
+from transitlake.plans import connections, marts, refresh, timetable
 from transitlake.sources.tables import read_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -96,6 +96,13 @@ def staged(spark, folder):
             staging.stg_stop_times(read_raw(spark, table_folder(folder), "stop_times")))
 
 
+def test_connections_deal_out_the_calls_twice(spark, no_broadcasts):
+    text = plan_text(connections.connections(*staged(spark, "sf0.001")))
+    # By trip, by stop and span, and the counts by stop and route; the other two belong to the trips.
+    assert text.count("arrival_time:string") == 1
+    assert text.count("Exchange hashpartitioning") <= 5
+
+
 def test_steps_of_a_journey_do_not_shuffle_the_calls(spark, no_broadcasts, monkeypatch):
     t, st = staged(spark, "sf0.001")
     steps, checkpoint = [], type(st).checkpoint

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 from itertools import product
@@ -15,6 +16,7 @@ from tables import raw_tables
 from transitlake import jobs
 from transitlake.operators import staging
 from transitlake.plans import timetable
+from transitlake.plans.connections import connections
 from transitlake.plans.rollup import service_rollup
 
 FOLDERS = ("sf0.001", "odd")
@@ -202,3 +204,26 @@ def test_rollup_counts_hours_of_any_size(spark):
                     stops.add(stop)
     expected = [(*group, len(trips), len(stops)) for group, (trips, stops) in ids.items()]
     same(service_rollup(staging.stg_trips(tables.trips), staging.stg_stop_times(tables.stop_times)), expected)
+
+
+def test_connections_equal_all_pairs_around_full_hours(spark):
+    rng = random.Random(5)
+    # Made-up calls within minutes of full hours, some without a time, some repeated.
+    clock = lambda s: rng.choice([None, *["%d:%02d:%02d" % (s // 3600, s // 60 % 60, s % 60)] * 9])
+    trips = [(rng.choice("abc"), rng.choice(["wk", None]), f"t{i % 50}", None, None) for i in range(60)]
+    calls = []
+    for i in range(400):
+        at = rng.choice([0, 3600, 7200, 90000]) + rng.randint(-600, 600)
+        calls.append((f"t{rng.randrange(55)}", clock(max(0, at)), clock(max(0, at) + rng.choice([0, 0, 90])), rng.choice("xy"), i))
+    tables = raw_tables(spark, trips=trips, stop_times=calls + calls[:50])
+    rows = [(stop, route, service, seconds(arrival), seconds(departure))
+            for trip, arrival, departure, stop, _ in calls for route, service in {(r, s) for r, s, listed, *_ in trips if listed == trip}]
+    for shortest, longest in ((120, 480), (0, 5000)):
+        expected = {}
+        for stop, route, service, arrival, _ in rows:
+            if arrival is not None:
+                onward = sum(1 for s, r, v, _, d in rows if (s, v) == (stop, service) and r != route and d is not None
+                             and arrival + shortest <= d <= arrival + longest)
+                n = expected.setdefault((stop, route, service), [0, 0, 0])
+                n[0], n[1], n[2] = n[0] + 1, n[1] + (onward > 0), n[2] + onward
+        same(connections(tables.trips, tables.stop_times, shortest, longest), [(*k, *n) for k, n in expected.items()])
