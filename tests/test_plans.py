@@ -7,7 +7,7 @@ import pytest
 from conftest import table_folder
 from transitlake import jobs
 from transitlake.operators import staging
-from transitlake.plans import connections, marts, refresh, timetable
+from transitlake.plans import cleaning, connections, marts, refresh, timetable
 from transitlake.sources.tables import read_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -112,3 +112,12 @@ def test_steps_of_a_journey_do_not_shuffle_the_calls(spark, no_broadcasts, monke
     # The first step looks up one stop only, the origin.
     for text in steps[1:]:
         assert text.count("Bucketed: true") == 2 and "arrival_time" not in text
+
+
+def test_cleaning_deals_out_the_stop_times_once(spark, scratch):
+    raw = read_raw(spark, table_folder("sf0.001"), "stop_times")
+    lost = {}
+    for column in cleaning.REFERENCES["stop_times"]:
+        raw.select(column).limit(1).write.parquet(f"{scratch}/{column}")
+        lost[column] = spark.read.parquet(f"{scratch}/{column}")
+    assert plan_text(cleaning.judged_rows(raw, "stop_times", lost)).count("Exchange hashpartitioning") == 1

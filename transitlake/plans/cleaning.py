@@ -1,7 +1,8 @@
 """Separate the rows of a network that its models can be built on from all others.
 
-Rows that are equal in every column are counted before anything else, so many
-copies of one row travel as one. Every row ends in exactly one stored table:
+Rows that are equal in every column are counted before anything else. References
+are looked up among the ids that lead nowhere, which are few in most networks,
+so the stop times are dealt out only once. Every row ends in exactly one stored table:
 the kept rows in four tables of their own, the others beside them with the
 reason and the number of raw rows they stand for.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from transitlake.plans.checks import MODEL_TESTS
 from transitlake.plans.publish import Warehouse, publish_tables
-from transitlake.session import remove_own_folder, run_dir
+from transitlake.session import remove_own_folder, run_dir, task_count
 
 # What identifies a row of each table; a call is identified by everything but its load time.
 IDENTITY = {
@@ -37,23 +38,25 @@ def required_columns(table: str) -> list[str]:
     return [column for model, column, test in MODEL_TESTS if model == f"stg_{table}" and test == "not_null"]
 
 
-def judged_rows(raw: DataFrame, table: str, kept: Mapping[str, DataFrame]) -> DataFrame:
+def judged_rows(raw: DataFrame, table: str, lost: Mapping[str, DataFrame]) -> DataFrame:
     """The different rows of ``raw`` with ``copies`` (how many there are) and ``outcome``, the first that applies.
 
-    ``null``: a required column is missing; ``orphan``: a reference leads to no
-    row of ``kept``; ``repeat``: another row with the same identity is kept;
+    ``null``: a required column is missing; ``orphan``: a reference is among the
+    ``lost`` ids of its column; ``repeat``: another row with the same identity is kept;
     ``kept``: all others, of which one copy each is to be kept.
     """
+    others = [c for c in raw.columns if c not in IDENTITY[table]]
+    if others == ["loaded_at"]:
+        # Equal rows and those with the same identity then meet without another shuffle.
+        raw = raw.repartition(task_count(raw.sparkSession, raw.count()), *IDENTITY[table])
     rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-    for column, target in REFERENCES[table].items():
-        known = kept[target].select(column, F.lit(True).alias(f"_found_{column}"))
-        rows = rows.join(known, column, "left")
+    for column, ids in lost.items():
+        rows = rows.join(ids.select(column, F.lit(True).alias(f"_lost_{column}")), column, "left")
     incomplete = reduce(or_, [F.col(c).isNull() for c in required_columns(table)])
-    lost = reduce(or_, [F.col(f"_found_{c}").isNull() for c in REFERENCES[table]], F.lit(False))
-    rows = rows.withColumn("_fault", F.when(incomplete, "null").when(lost, "orphan"))
+    orphaned = reduce(or_, [F.col(c).isNull() | F.col(f"_lost_{c}").isNotNull() for c in lost], F.lit(False))
+    rows = rows.withColumn("_fault", F.when(incomplete, "null").when(orphaned, "orphan"))
 
     same = ["_fault", *IDENTITY[table]]
-    others = [c for c in raw.columns if c not in IDENTITY[table]]
     if others == ["loaded_at"]:
         # Few rows differ in their load time alone.
         repeated = F.row_number().over(Window.partitionBy(*same).orderBy(*others)) > 1
@@ -78,8 +81,14 @@ def clean_network(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> DataFra
     kept, counts = {}, []
     for table in REFERENCES:
         path = run_dir(spark, "cleaning")
-        judged_rows(raw[table], table, kept).write.parquet(path)
-        judged = spark.read.parquet(path)
+        lost = {}
+        for column, target in REFERENCES[table].items():
+            # Stored, so that their size is known: few ids are sent to every task instead of shuffling the rows.
+            ids = raw[table].select(column).where(F.col(column).isNotNull()).distinct()
+            ids.join(kept[target], column, "left_anti").write.parquet(f"{path}/{column}")
+            lost[column] = spark.read.parquet(f"{path}/{column}")
+        judged_rows(raw[table], table, lost).write.parquet(f"{path}/judged")
+        judged = spark.read.parquet(f"{path}/judged")
         is_kept = F.col("outcome") == "kept"
         surplus = judged.where(~is_kept | (F.col("copies") > 1)).select(
             *raw[table].columns,
