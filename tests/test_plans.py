@@ -7,8 +7,9 @@ import pytest
 from conftest import table_folder
 from transitlake import jobs
 from transitlake.operators import staging
-from transitlake.plans import cleaning, connections, marts, refresh, timetable
-from transitlake.sources.tables import read_raw
+from transitlake.plans import cleaning, connections, history, marts, refresh, timetable
+from transitlake.plans.publish import Warehouse
+from transitlake.sources.tables import read_archives, read_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 CARTESIAN = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -121,3 +122,11 @@ def test_cleaning_deals_out_the_stop_times_once(spark, scratch):
         raw.select(column).limit(1).write.parquet(f"{scratch}/{column}")
         lost[column] = spark.read.parquet(f"{scratch}/{column}")
     assert plan_text(cleaning.judged_rows(raw, "stop_times", lost)).count("Exchange hashpartitioning") == 1
+
+
+def test_rows_of_versions_are_stored_by_tasks_of_bounded_size(spark, no_broadcasts, scratch, monkeypatch):
+    monkeypatch.setattr("transitlake.session.ROWS_PER_TASK", 100)
+    warehouse = Warehouse(spark, f"{scratch}/wh")
+    history.timetable_history(spark, read_archives(spark, table_folder("sf0.001")), warehouse, f"{scratch}/s")
+    rows = warehouse.read_table(history.VERSION_ROWS)
+    assert len(rows.inputFiles()) > rows.count() / 200

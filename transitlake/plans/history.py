@@ -17,7 +17,7 @@ from transitlake.plans.deliveries import CHECKSUM, comparable_rows, item_checksu
 from transitlake.plans.ingest import STATUS_LOADED, load_report, stage_records
 from transitlake.plans.publish import Warehouse
 from transitlake.schemas import RAW_TABLES
-from transitlake.session import new_run_id, remove_own_folder
+from transitlake.session import new_run_id, remove_own_folder, task_count
 from transitlake.sources.archives import VALUE_COLUMNS
 
 # One table holds the versions and, in rows without a table_name, the deliveries applied so far,
@@ -95,7 +95,9 @@ def timetable_history(spark: SparkSession, archives: DataFrame, warehouse: Wareh
     # The rows of versions that begin with these deliveries; those of earlier ones stay in their files.
     run = new_run_id()
     begun = versions.select(*TABLE, F.col("item_id").alias("item"), F.col("first_archive_id").alias("archive_id"))
-    stored = rows.join(begun, ["archive_id", "table_name", "item"]).distinct().select(
+    loaded = report.agg(F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("long")).first()[0]
+    dealt = rows.repartition(task_count(spark, loaded), "archive_id", "table_name", "item")
+    stored = dealt.join(begun, ["archive_id", "table_name", "item"]).distinct().select(
         *TABLE, F.col("item").alias("item_id"), F.col("archive_id").alias("first_archive_id"), *VALUE_COLUMNS, F.lit(run).alias("run"))
     warehouse.replace_partitions(stored, VERSION_ROWS, "run", [run])
 
