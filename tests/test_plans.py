@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import table_folder
@@ -130,3 +132,14 @@ def test_rows_of_versions_are_stored_by_tasks_of_bounded_size(spark, no_broadcas
     history.timetable_history(spark, read_archives(spark, table_folder("sf0.001")), warehouse, f"{scratch}/s")
     rows = warehouse.read_table(history.VERSION_ROWS)
     assert len(rows.inputFiles()) > rows.count() / 200
+
+
+def test_marts_join_stop_times_to_trips_by_tasks_of_bounded_size(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("transitlake.session.ROWS_PER_TASK", 100)
+    st = spark.range(5000).selectExpr("string(id div 10) AS trip_id", "string(id % 7) AS stop_id")
+    t = spark.range(500).selectExpr(
+        "string(id) AS trip_id", "string(id % 5) AS route_id", "'0' AS direction_id", "'Harbour' AS trip_headsign")
+    visits = marts.route_visits(t, st)
+    # The trips and the stop times, in 5000 / 100 parts each.
+    assert re.findall(r"hashpartitioning\(trip_id#\d+, (\d+)\)", plan_text(visits)) == ["50", "50"]
+    assert visits.agg({"n": "sum"}).first()[0] == 5000

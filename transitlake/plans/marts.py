@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from transitlake.functions.labels import direction_label, route_type_label
 from transitlake.functions.numbers import average_per
 from transitlake.operators.joins import null_safe_join
+from transitlake.session import task_count
 
 FCT_TRIP_STOPS = (
     "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time",
@@ -69,12 +70,15 @@ def route_visits(
     """(…keys, …by, stop_id, n): (stop time, trip row) combinations, by columns of the trips.
 
     Stop times of unknown trips count once, under NULLs. This is the one join
-    of the stop times to the trips that the marts share.
+    of the stop times to the trips that the marts share. Only the trips are
+    dealt out by the number of stop times: trips small enough to broadcast
+    leave the stop times in place, and larger ones draw them into as many parts.
     """
     k = list(keys)
+    tasks = task_count(st.sparkSession, st.count())
     return (
         st.select(*k, "trip_id", "stop_id")
-        .join(t.select(*k, "trip_id", *by), [*k, "trip_id"], "left")
+        .join(t.select(*k, "trip_id", *by).repartition(tasks, *k, "trip_id"), [*k, "trip_id"], "left")
         .groupBy(*k, *by, "stop_id").agg(F.count(F.lit(1)).alias("n"))
     )
 
